@@ -127,6 +127,13 @@ def epoch_seconds(ts: Column | str) -> Column:
     )
 
 
+def wall_clock(seconds: Column | str) -> Column:
+    """Wall-clock timestamp ``seconds`` after 1970-01-01 00:00:00."""
+    return F.timestamp_add(
+        "SECOND", _col(seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    )
+
+
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Fractional hours from ``start`` to ``end``, to the microsecond."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(3.6e9)

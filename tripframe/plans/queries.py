@@ -21,6 +21,7 @@ from tripframe.operators import quality as Q
 from tripframe.operators import stats as ST
 from tripframe.operators import trips as TR
 from tripframe.plans import profile as PR
+from tripframe.sources import catalog as K
 from tripframe.sources.storage import read_table
 
 
@@ -369,3 +370,19 @@ def approx_fare_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter routes among successful trips."""
     return A.approx_top_routes(_trips(spark, data_dir))
+
+
+# Tables written by the jobs.
+
+
+def silver_table_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the trips table with all landed lines, cleaned; read back."""
+    return K.rebuild_trips_table(_raw(spark, data_dir), "silver.road_trips")
+
+
+def silver_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the trips rows as a described table and list its descriptions
+    from the table's own metadata."""
+    name = "silver.road_trips_described"
+    K.write_trips_table(_trips(spark, data_dir), name)
+    return K.data_dictionary(spark, name)
