@@ -16,6 +16,7 @@ from tripframe.functions import expressions as X
 from tripframe.operators import approx as A
 from tripframe.operators import cleaning as C
 from tripframe.operators import distributions as D
+from tripframe.operators import models as M
 from tripframe.operators import profiling as P
 from tripframe.operators import quality as Q
 from tripframe.operators import stats as ST
@@ -372,6 +373,21 @@ def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_top_routes(_trips(spark, data_dir))
 
 
+# Learned models.
+
+
+def cancellation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each booking from October 2024 on goes unfulfilled,
+    learned from the bookings before it."""
+    return M.cancellation_classifier(_raw(spark, data_dir))
+
+
+def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare predicted from distance and vehicle for successful landed
+    bookings, learned from the successful typed trips."""
+    return M.fare_regression(_trips(spark, data_dir), _raw(spark, data_dir))
+
+
 # Tables written by the jobs.
 
 
