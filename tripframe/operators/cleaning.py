@@ -1,7 +1,7 @@
 """Raw booking lines to typed trip rows.
 
 The cleaning is one filter and one projection over the raw lines: no shuffle
-except the one that numbers the rows. Values that break a typing rule become
+except the range partitioning that numbers the rows. Values that break a typing rule become
 NULL (lenient mode) or stop the load before anything is written (strict
 mode); :func:`rejected_values` lists them either way.
 """
@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripframe import schema as S
 from tripframe.functions import expressions as X
-from tripframe.sources.storage import materialize
+from tripframe.sources.storage import fresh_location
 
 
 class CleaningRuleError(ValueError):
@@ -124,11 +124,12 @@ def surrogate_key(
     """Number rows densely ``start, start+1, ...`` in ``order_by`` order.
 
     Rows are range-partitioned on the ordering key plus a row tie-breaker, so
-    even a key repeated in a third of all rows is spread over many tasks. The
-    partitioned, sorted frame is checkpointed so that the per-partition row
-    counts and the row positions come from the same partition boundaries.
-    The only data brought together is one count per partition, which is
-    broadcast back as offsets.
+    even a key repeated in a third of all rows is spread over many tasks, and
+    each range is written sorted as one Parquet file per task under the
+    shared checkpoint folder. Reading it back, a row's place in the global
+    order is its file's offset (the rows of all earlier files) plus its row
+    index in the file. The only data brought together is one count per file,
+    which is broadcast back as offsets.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -139,34 +140,36 @@ def surrogate_key(
         .sortWithinPartitions(*order_by, tie)
         .drop(tie)
     )
-    ranged = materialize(ranged)
-    low_bits = (1 << 33) - 1
-    positioned = ranged.withColumn("__mid", F.monotonically_increasing_id()).select(
+    folder = fresh_location(spark, "numbered")
+    ranged.write.option("maxRecordsPerFile", 0).parquet(folder)
+    stored = spark.read.parquet(folder)
+    located = stored.select(
         "*",
-        F.shiftright(F.col("__mid"), 33).cast("int").alias("__part"),
-        (F.col("__mid").bitwiseAND(F.lit(low_bits))).alias("__pos"),
+        _file_rank(F.col("_metadata.file_name")).alias("__file"),
+        F.col("_metadata.row_index").alias("__pos"),
     )
-    sizes = positioned.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    sizes = located.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
-        "__part",
-        (
-            F.sum("__n").over(
-                _running_window("__part")
-            )
-            - F.col("__n")
-        ).alias("__offset"),
+        "__file",
+        (F.sum("__n").over(_running_window("__file")) - F.col("__n")).alias("__offset"),
     )
     start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = positioned.join(F.broadcast(offsets), "__part").withColumn(
+    numbered = located.join(F.broadcast(offsets), "__file").withColumn(
         id_col,
         (start_col.cast("long") + F.col("__offset") + F.col("__pos")).cast("long"),
     )
-    return numbered.drop("__mid", "__part", "__pos", "__offset")
+    return numbered.drop("__file", "__pos", "__offset")
 
 
-def _running_window(order_col: str):
-    from pyspark.sql import Window
+def _file_rank(name: Column) -> Column:
+    """Order of a written part file: its task number, then its file number
+    within the task (``part-<task>-<uuid>-c<file>``)."""
+    task = F.regexp_extract(name, r"^part-(\d+)-", 1).cast("long")
+    part = F.regexp_extract(name, r"-c(\d+)", 1).cast("long")
+    return task * F.lit(1 << 20) + F.coalesce(part, F.lit(0))
 
+
+def _running_window(order_col: str):
     return Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
 
 

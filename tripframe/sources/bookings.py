@@ -29,8 +29,13 @@ def bucket_of(key: str = "booking_id", buckets: int = DEFAULT_BUCKETS):
 
 
 def _write(rows: DataFrame, path: str) -> None:
+    """Overwrite the buckets present in ``rows``. Rows are first gathered by
+    bucket, so each bucket is written by one task as one file, however many
+    tasks produced it; a bucket holds distinct bookings only, so its size is
+    about the table's divided by the bucket count."""
     (
-        rows.write.mode("overwrite")
+        rows.repartition(F.col(BUCKET))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
@@ -43,12 +48,7 @@ def create_keyed_bookings(
     """Write ``rows`` reduced to one version per booking id as a new keyed
     table at ``path``; ``keep`` picks the latest or earliest arrival."""
     reduced = latest_versions(rows.select(*S.RAW_COLUMNS), keep=keep)
-    (
-        reduced.withColumn(BUCKET, bucket_of(buckets=buckets))
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    _write(reduced.withColumn(BUCKET, bucket_of(buckets=buckets)), path)
     return read_keyed_bookings(rows.sparkSession, path)
 
 
