@@ -8,6 +8,7 @@ mode); :func:`rejected_values` lists them either way.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -101,6 +102,22 @@ def rejected_values(raw: DataFrame) -> DataFrame:
     )
 
 
+def write_quarantine(raw: DataFrame, path: str) -> DataFrame:
+    """Write every rejected value of ``raw`` (see :func:`rejected_values`) as
+    a Parquet quarantine table at ``path``, appending to what is there, and
+    return the rows written, read back."""
+    spark = raw.sparkSession
+    batch = f"{uuid.uuid4().hex}"
+    rejected_values(raw).withColumn("quarantine_batch", F.lit(batch)).write.mode(
+        "append"
+    ).partitionBy("quarantine_batch").parquet(path)
+    return (
+        spark.read.parquet(path)
+        .where(F.col("quarantine_batch") == F.lit(batch))
+        .select("booking_id", "received_at", "column_name", "raw_value")
+    )
+
+
 def check_strict(raw: DataFrame) -> None:
     """Raise :class:`CleaningRuleError` naming a failing column and value if
     any kept raw value breaks its rule. Reads the input once and stops at the

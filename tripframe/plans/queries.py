@@ -23,7 +23,7 @@ from tripframe.operators import stats as ST
 from tripframe.operators import trips as TR
 from tripframe.plans import profile as PR
 from tripframe.sources import catalog as K
-from tripframe.sources.storage import read_table
+from tripframe.sources.storage import fresh_location, read_table
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +154,9 @@ def raw_to_silver_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every kept raw value the strict cleaning would reject."""
-    return C.rejected_values(_raw(spark, data_dir))
+    """Every kept raw value the strict cleaning would reject, written to a
+    quarantine table and read back."""
+    return C.write_quarantine(_raw(spark, data_dir), fresh_location(spark, "quarantine"))
 
 
 def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
