@@ -66,9 +66,12 @@ def quartiles(
 
 
 def _fenced(df: DataFrame, measures: list[str], to_number, k: float):
-    """Per measure ``(q1, median, q3, lower fence, upper fence)`` as Columns
-    that read the quartile aggregate through one scalar subquery."""
-    q = _quartile_row(df, measures, to_number).scalar()
+    """Attach the quartile aggregate to every row as the column ``__q``
+    through one scalar subquery (one small row, computed once), and return
+    the frame with per measure ``(q1, median, q3, lower fence, upper fence)``
+    as Columns that read ``__q``."""
+    with_q = df.withColumn("__q", _quartile_row(df, measures, to_number).scalar())
+    q = F.col("__q")
     out = []
     for i, m in enumerate(measures):
         q1 = F.element_at(F.element_at(q, i + 1), 1)
@@ -76,7 +79,12 @@ def _fenced(df: DataFrame, measures: list[str], to_number, k: float):
         q3 = F.element_at(F.element_at(q, i + 1), 3)
         iqr = q3 - q1
         out.append((m, q1, med, q3, q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr))
-    return out
+    return with_q, out
+
+
+def _constant(c: Column) -> Column:
+    """A per-row value that is the same in every row, read once per group."""
+    return F.any_value(c)
 
 
 def iqr_outliers(
@@ -89,18 +97,18 @@ def iqr_outliers(
     measure. ``outlier_pct`` divides by all input rows, including those
     where the measure is missing; NULL for an empty input."""
     df, to_number = _numbers(df, measures, to_number), _same
-    fenced = _fenced(df, measures, to_number, k)
+    df, fenced = _fenced(df, measures, to_number, k)
     cells = []
     for m, q1, _med, q3, lo, hi in fenced:
         v = to_number(_quoted(m))
         cells.append(
             F.struct(
                 F.lit(m).alias("column_name"),
-                q1.alias("q1"),
-                q3.alias("q3"),
-                (q3 - q1).alias("iqr"),
-                lo.alias("lower_fence"),
-                hi.alias("upper_fence"),
+                _constant(q1).alias("q1"),
+                _constant(q3).alias("q3"),
+                _constant(q3 - q1).alias("iqr"),
+                _constant(lo).alias("lower_fence"),
+                _constant(hi).alias("upper_fence"),
                 F.count_if((v < lo) | (v > hi)).alias("outliers"),
             )
         )
@@ -130,18 +138,18 @@ def boxplot_stats(
     fence)`` and ``whisker_high = max(q3, greatest value <= upper fence)``.
     """
     df, to_number = _numbers(df, measures, to_number), _same
-    fenced = _fenced(df, measures, to_number, k)
+    df, fenced = _fenced(df, measures, to_number, k)
     cells = []
     for m, q1, med, q3, lo, hi in fenced:
         v = to_number(_quoted(m))
         cells.append(
             F.struct(
                 F.lit(m).alias("column_name"),
-                q1.alias("q1"),
-                med.alias("median"),
-                q3.alias("q3"),
-                F.least(q1, F.min(F.when(v >= lo, v))).alias("whisker_low"),
-                F.greatest(q3, F.max(F.when(v <= hi, v))).alias("whisker_high"),
+                _constant(q1).alias("q1"),
+                _constant(med).alias("median"),
+                _constant(q3).alias("q3"),
+                F.least(_constant(q1), F.min(F.when(v >= lo, v))).alias("whisker_low"),
+                F.greatest(_constant(q3), F.max(F.when(v <= hi, v))).alias("whisker_high"),
                 F.count_if((v < lo) | (v > hi)).alias("outliers"),
             )
         )
@@ -156,9 +164,10 @@ def outlier_rows(
 ) -> DataFrame:
     """Input rows whose measure lies strictly outside its IQR fences, all
     columns unchanged; rows with a missing measure are not listed."""
-    [(_m, _q1, _med, _q3, lo, hi)] = _fenced(df, [measure], to_number, k)
+    columns = df.columns
+    with_q, [(_m, _q1, _med, _q3, lo, hi)] = _fenced(df, [measure], to_number, k)
     v = to_number(_quoted(measure))
-    return df.where((v < lo) | (v > hi))
+    return with_q.where((v < lo) | (v > hi)).select(*[_quoted(c) for c in columns])
 
 
 def correlation_matrix(
