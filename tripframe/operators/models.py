@@ -94,9 +94,11 @@ def cancellation_classifier(
     train = feats.where(F.col("day") <= F.lit(train_until).cast("date"))
     score = feats.where(F.col("day") >= F.lit(score_from).cast("date"))
 
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL,
+        outputCols=[f"{c}_ix" for c in CATEGORICAL],
+        handleInvalid="keep",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL],
         outputCols=[f"{c}_oh" for c in CATEGORICAL],
@@ -104,7 +106,7 @@ def cancellation_classifier(
     )
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL], outputCol="features")
     model = _fit_on_persisted(
-        Pipeline(stages=[*indexers, encoder, assembler]),
+        Pipeline(stages=[indexer, encoder, assembler]),
         LogisticRegression(maxIter=50, regParam=0.01),
         train,
     )
