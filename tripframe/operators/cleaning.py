@@ -203,6 +203,7 @@ def raw_to_silver(
     """
     if strict:
         check_strict(raw)
-    typed = kept_bookings(raw).select(F.col("booking_id"), *typed_columns())
-    numbered = surrogate_key(typed, ["booking_id"], start=start_id)
-    return numbered.select(*S.SILVER_COLUMNS)
+    sources = sorted({c for c in S.RAW_CSV_FIELDS if c not in ("vehicle_images", "c20")})
+    kept = kept_bookings(raw).select(*sources)
+    numbered = surrogate_key(kept, ["booking_id"], start=start_id)
+    return numbered.select(F.col("id"), *typed_columns())
