@@ -4,6 +4,7 @@ computations over the collected rows of small tables."""
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import math
 import os
 import statistics
@@ -12,6 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripframe import schema as S
+from tripframe.functions.expressions import date_parts
+from tripframe.operators.profiling import missing_rows
 from tripframe.plans import profile as PR
 from tripframe.plans import queries as Q
 
@@ -201,3 +204,22 @@ def test_data_dictionary(spark, small_dir):
 def test_preview_is_first_twenty_by_id(spark, data_dir):
     ids = sorted(r["id"] for r in _rows(spark, data_dir, "road_trips"))[:20]
     assert [r["id"] for r in Q.silver_preview(spark, data_dir).collect()] == ids
+
+
+def test_missing_rows_by_column_type(spark):
+    # Made-up rows for the test: text with NULL, empty, a space and the NULL token.
+    df = spark.createDataFrame(
+        [(1, None, 1.0), (2, "", None), (3, " ", 2.0), (4, "NULL", 3.0), (5, "Cash", None)],
+        "k int, method string, fare double",
+    )
+    assert sorted(r["k"] for r in missing_rows(df, "method").collect()) == [1, 2]
+    assert sorted(r["k"] for r in missing_rows(df, "fare").collect()) == [2, 5]
+
+
+def test_date_parts(spark):
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 3, 4, 17, 5, 0),), (None,)], "at timestamp_ntz"
+    )
+    rows = df.select(date_parts("at").alias("p")).collect()
+    assert tuple(rows[0]["p"]) == (3, 0, 17)
+    assert tuple(rows[1]["p"]) == (None, None, None)

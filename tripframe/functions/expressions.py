@@ -154,6 +154,17 @@ def weekday_label(c: Column | str, labels: list[str] = S.WEEKDAY_LABELS) -> Colu
     return F.element_at(F.array(*[F.lit(x) for x in labels]), _col(c) + 1)
 
 
+def date_parts(moment: Column | str) -> Column:
+    """Month (1-12), weekday (Monday 0 to Sunday 6) and hour of a date or
+    timestamp, as one struct."""
+    m = _col(moment)
+    return F.struct(
+        F.month(m).alias("month"),
+        F.weekday(m).alias("weekday"),
+        F.hour(m.cast("timestamp_ntz")).alias("hour"),
+    )
+
+
 def month_start(c: Column | str) -> Column:
     """First day of the date's month."""
     return F.trunc(_col(c), "month")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripframe import schema as S
 from tripframe.functions import expressions as X
+from tripframe.operators.profiling import missing_rows
 
 
 def successful_rides(df: DataFrame, status: str = S.STATUS_SUCCESS) -> DataFrame:
@@ -96,7 +97,7 @@ def top_routes(df: DataFrame, k: int = 10) -> DataFrame:
 
 def missing_payment_rows(df: DataFrame) -> DataFrame:
     """Rows whose payment method is NULL or the zero-length text."""
-    return df.where(F.col("payment_method").isNull() | (F.col("payment_method") == F.lit("")))
+    return missing_rows(df, "payment_method")
 
 
 def measure_reader(layer: str) -> Callable[[Column], Column]:

@@ -26,6 +26,15 @@ SCHEMA_REPORT_SCHEMA = T.StructType(
 )
 
 
+def missing_rows(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` is NULL or, for a text column, the zero-length
+    text; spaces and the ``NULL`` token are values."""
+    c = _quoted(column)
+    if isinstance(df.schema[column].dataType, T.StringType):
+        return df.where(c.isNull() | (c == F.lit("")))
+    return df.where(c.isNull())
+
+
 def schema_report(df: DataFrame) -> DataFrame:
     """Columns in table order with their Spark type name and nullability."""
     rows = [
