@@ -87,28 +87,40 @@ def _constant(c: Column) -> Column:
     return F.any_value(c)
 
 
-def iqr_outliers(
+def fence_report(
     df: DataFrame,
     measures: list[str],
     to_number: Callable[[Column], Column] = X.as_double,
     k: float = 1.5,
 ) -> DataFrame:
-    """Quartiles, IQR, fences and the rows strictly outside them per
-    measure. ``outlier_pct`` divides by all input rows, including those
-    where the measure is missing; NULL for an empty input."""
+    """Per measure, everything the IQR fences give, in two scans: quartiles,
+    IQR, fences, whisker ends, the count of values strictly outside the
+    fences, and that count as a share of all input rows (including rows
+    where the measure is missing; NULL for an empty input).
+
+    A whisker reaches the most extreme value inside its fence but never
+    stops inside the box: ``whisker_low = min(q1, least value >= lower
+    fence)`` and ``whisker_high = max(q3, greatest value <= upper fence)``.
+    :func:`iqr_outliers` and :func:`boxplot_stats` are projections of it, so
+    a plan that uses both computes it once (Spark reuses the identical
+    exchange).
+    """
     df, to_number = _numbers(df, measures, to_number), _same
     df, fenced = _fenced(df, measures, to_number, k)
     cells = []
-    for m, q1, _med, q3, lo, hi in fenced:
+    for m, q1, med, q3, lo, hi in fenced:
         v = to_number(_quoted(m))
         cells.append(
             F.struct(
                 F.lit(m).alias("column_name"),
                 _constant(q1).alias("q1"),
+                _constant(med).alias("median"),
                 _constant(q3).alias("q3"),
                 _constant(q3 - q1).alias("iqr"),
                 _constant(lo).alias("lower_fence"),
                 _constant(hi).alias("upper_fence"),
+                F.least(_constant(q1), F.min(F.when(v >= lo, v))).alias("whisker_low"),
+                F.greatest(_constant(q3), F.max(F.when(v <= hi, v))).alias("whisker_high"),
                 F.count_if((v < lo) | (v > hi)).alias("outliers"),
             )
         )
@@ -116,44 +128,43 @@ def iqr_outliers(
     return row.select("__rows", F.inline("__cells")).select(
         "column_name",
         "q1",
+        "median",
         "q3",
         "iqr",
         "lower_fence",
         "upper_fence",
+        "whisker_low",
+        "whisker_high",
         "outliers",
         X.percent_of("outliers", "__rows").alias("outlier_pct"),
     )
 
 
-def boxplot_stats(
+IQR_COLUMNS = ["column_name", "q1", "q3", "iqr", "lower_fence", "upper_fence", "outliers", "outlier_pct"]
+BOXPLOT_COLUMNS = ["column_name", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"]
+QUARTILE_COLUMNS = ["column_name", "q1", "median", "q3"]
+
+
+def iqr_outliers(
     df: DataFrame,
     measures: list[str],
     to_number: Callable[[Column], Column] = X.as_double,
     k: float = 1.5,
 ) -> DataFrame:
-    """Box (q1, median, q3), whisker ends and outlier count per measure.
+    """Quartiles, IQR, fences and the rows strictly outside them per
+    measure. ``outlier_pct`` divides by all input rows, including those
+    where the measure is missing; NULL for an empty input."""
+    return fence_report(df, measures, to_number, k).select(*IQR_COLUMNS)
 
-    A whisker reaches the most extreme value inside its fence but never
-    stops inside the box: ``whisker_low = min(q1, least value >= lower
-    fence)`` and ``whisker_high = max(q3, greatest value <= upper fence)``.
-    """
-    df, to_number = _numbers(df, measures, to_number), _same
-    df, fenced = _fenced(df, measures, to_number, k)
-    cells = []
-    for m, q1, med, q3, lo, hi in fenced:
-        v = to_number(_quoted(m))
-        cells.append(
-            F.struct(
-                F.lit(m).alias("column_name"),
-                _constant(q1).alias("q1"),
-                _constant(med).alias("median"),
-                _constant(q3).alias("q3"),
-                F.least(_constant(q1), F.min(F.when(v >= lo, v))).alias("whisker_low"),
-                F.greatest(_constant(q3), F.max(F.when(v <= hi, v))).alias("whisker_high"),
-                F.count_if((v < lo) | (v > hi)).alias("outliers"),
-            )
-        )
-    return df.agg(F.array(*cells).alias("__cells")).select(F.inline("__cells"))
+
+def boxplot_stats(
+    df: DataFrame,
+    measures: list[str],
+    to_number: Callable[[Column], Column] = X.as_double,
+    k: float = 1.5,
+) -> DataFrame:
+    """Box (q1, median, q3), whisker ends and outlier count per measure."""
+    return fence_report(df, measures, to_number, k).select(*BOXPLOT_COLUMNS)
 
 
 def outlier_rows(

@@ -1,5 +1,9 @@
 """The whole profile of a layer, as named reports and as one long table.
 
+The quartile, outlier and box-plot reports are projections of one fence
+report, so the long table computes the quartile aggregate once (the scalar
+subquery is reused) instead of once per report.
+
 Each report is a lazy DataFrame over the same input. ``to_long`` unfolds a
 report into ``(section, item, metric, value_num, value_text)`` rows: one row
 per report row and non-key column, numbers and booleans in ``value_num``,
@@ -26,6 +30,7 @@ def raw_reports(raw: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
     """Every profile of the landed raw lines, with each report's key."""
     ok = D.successful_rides(raw)
     num = X.coerce_numeric
+    fences = ST.fence_report(ok, S.RAW_MEASURES, num)
     return {
         "raw_schema_report": (P.schema_report(raw), ["position"]),
         "raw_unusable_columns": (P.unusable_columns(raw), ["column_name"]),
@@ -36,9 +41,9 @@ def raw_reports(raw: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
             D.weekday_distribution(raw, X.parse_date("date")),
             ["weekday"],
         ),
-        "raw_quartiles": (ST.quartiles(ok, S.RAW_MEASURES, num), ["column_name"]),
-        "raw_iqr_outliers": (ST.iqr_outliers(ok, S.RAW_MEASURES, num), ["column_name"]),
-        "raw_boxplot_stats": (ST.boxplot_stats(ok, S.RAW_MEASURES, num), ["column_name"]),
+        "raw_quartiles": (fences.select(*ST.QUARTILE_COLUMNS), ["column_name"]),
+        "raw_iqr_outliers": (fences.select(*ST.IQR_COLUMNS), ["column_name"]),
+        "raw_boxplot_stats": (fences.select(*ST.BOXPLOT_COLUMNS), ["column_name"]),
         "raw_correlation_matrix": (
             ST.correlation_matrix(ok, S.RAW_MEASURES, num),
             ["column_x", "column_y"],
@@ -54,6 +59,7 @@ def raw_reports(raw: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
 def silver_reports(trips: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
     """Every profile of the typed trips table, with each report's key."""
     ok = D.successful_rides(trips)
+    fences = ST.fence_report(ok, S.SILVER_MEASURES)
     return {
         "silver_schema_report": (P.schema_report(trips), ["position"]),
         "silver_missing_profile": (P.missing_profile(trips), ["column_name"]),
@@ -63,9 +69,9 @@ def silver_reports(trips: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
             D.weekday_distribution(trips, F.col("date")),
             ["weekday"],
         ),
-        "silver_quartiles": (ST.quartiles(ok, S.SILVER_MEASURES), ["column_name"]),
-        "silver_iqr_outliers": (ST.iqr_outliers(ok, S.SILVER_MEASURES), ["column_name"]),
-        "silver_boxplot_stats": (ST.boxplot_stats(ok, S.SILVER_MEASURES), ["column_name"]),
+        "silver_quartiles": (fences.select(*ST.QUARTILE_COLUMNS), ["column_name"]),
+        "silver_iqr_outliers": (fences.select(*ST.IQR_COLUMNS), ["column_name"]),
+        "silver_boxplot_stats": (fences.select(*ST.BOXPLOT_COLUMNS), ["column_name"]),
         "silver_correlation_matrix": (
             ST.correlation_matrix(ok, S.SILVER_MEASURES),
             ["column_x", "column_y"],
