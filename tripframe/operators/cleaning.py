@@ -147,9 +147,15 @@ def surrogate_key(
     order is its file's offset (the rows of all earlier files) plus its row
     index in the file. The only data brought together is one count per file,
     which is broadcast back as offsets.
+
+    Unless ``num_partitions`` is given, there are as many ranges as the input
+    has partitions (at least ``spark.sql.shuffle.partitions``), so a range
+    holds about as much as one input split whatever the table's size.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions()
+    )
     tie = "__row_tie"
     ranged = (
         df.withColumn(tie, F.monotonically_increasing_id())
