@@ -42,14 +42,44 @@ def _write(rows: DataFrame, path: str) -> None:
     )
 
 
+def _bucket_spec_path(path: str) -> str:
+    # Spark's file readers skip names starting with "_", so the spec never
+    # shows up as table rows.
+    return f"{path}/_bucket_spec"
+
+
+def _stored_buckets(spark: SparkSession, path: str) -> int | None:
+    try:
+        return int(spark.read.parquet(_bucket_spec_path(path)).first()[0])
+    except AnalysisException:
+        return None
+
+
+def _store_buckets(spark: SparkSession, path: str, buckets: int) -> None:
+    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(
+        _bucket_spec_path(path)
+    )
+
+
+def _default_buckets(rows: DataFrame) -> int:
+    """One bucket per input partition, at least :data:`DEFAULT_BUCKETS`, so a
+    bucket holds about one input split of bookings."""
+    return max(DEFAULT_BUCKETS, rows.rdd.getNumPartitions())
+
+
 def create_keyed_bookings(
-    rows: DataFrame, path: str, keep: str = "latest", buckets: int = DEFAULT_BUCKETS
+    rows: DataFrame, path: str, keep: str = "latest", buckets: int | None = None
 ) -> DataFrame:
     """Write ``rows`` reduced to one version per booking id as a new keyed
-    table at ``path``; ``keep`` picks the latest or earliest arrival."""
+    table at ``path``; ``keep`` picks the latest or earliest arrival. The
+    bucket count (by default sized from the input) is stored with the table
+    so later merges hash the same way."""
+    spark = rows.sparkSession
+    buckets = buckets or _default_buckets(rows)
     reduced = latest_versions(rows.select(*S.RAW_COLUMNS), keep=keep)
     _write(reduced.withColumn(BUCKET, bucket_of(buckets=buckets)), path)
-    return read_keyed_bookings(rows.sparkSession, path)
+    _store_buckets(spark, path, buckets)
+    return read_keyed_bookings(spark, path)
 
 
 def read_keyed_bookings(spark: SparkSession, path: str) -> DataFrame:
@@ -70,16 +100,20 @@ def merge_bookings(
     path: str,
     updates: DataFrame,
     keep: str = "latest",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> None:
     """Merge ``updates`` into the keyed table at ``path`` (created if absent).
 
-    Only the touched buckets are read and rewritten; their number is at most
-    ``buckets``, which bounds the list brought to the driver. The reduced
-    rows are checkpointed before the overwrite, so the write never reads the
+    The table's stored bucket count wins over ``buckets``. Only the touched
+    buckets are read and rewritten; their number is at most the bucket
+    count, which bounds the list brought to the driver. The reduced rows
+    are written out before the overwrite, so the write never reads the
     files it replaces.
     """
-    incoming = updates.select(*S.RAW_COLUMNS).withColumn(BUCKET, bucket_of(buckets=buckets))
+    stored = _stored_buckets(spark, path)
+    exists = stored is not None or _existing(spark, path, []) is not None
+    count = stored or buckets or (DEFAULT_BUCKETS if exists else _default_buckets(updates))
+    incoming = updates.select(*S.RAW_COLUMNS).withColumn(BUCKET, bucket_of(buckets=count))
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
         return
@@ -87,3 +121,5 @@ def merge_bookings(
     combined = incoming if current is None else current.unionByName(incoming)
     reduced = latest_versions(combined, keep=keep)
     _write(materialize(reduced), path)
+    if not stored:
+        _store_buckets(spark, path, count)
