@@ -125,3 +125,21 @@ def test_spelling_variants(spark, data_dir):
     want = sorted((k, len(s), counts[k]) for k, s in forms.items() if len(s) >= 2)
     got = sorted(tuple(r) for r in Q.location_spelling_variants(spark, data_dir).collect())
     assert got == want
+
+
+def test_rejection_rate_by_file(spark, data_dir):
+    per_file: dict = collections.defaultdict(lambda: [0, 0, 0])
+    for r in _raw_rows(spark, data_dir):
+        if brute.kept(r):
+            bad = len(brute.rejected(r))
+            counts = per_file[r["source_file"]]
+            counts[0] += 1
+            counts[1] += bad > 0
+            counts[2] += bad
+    want = sorted(
+        (f, n, k, v, round(k / n * 100, 2)) for f, (n, k, v) in per_file.items()
+    )
+    got = Q.rejection_rate_by_file(spark, data_dir).collect()
+    assert sorted(tuple(r) for r in got) == want
+    shares = [r["rejected_pct"] for r in got]
+    assert shares == sorted(shares, reverse=True)

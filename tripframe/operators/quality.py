@@ -148,6 +148,33 @@ def cast_failure_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def rejection_rate_by_file(raw: DataFrame) -> DataFrame:
+    """Per landed source file: kept lines, lines with at least one value its
+    typing rule rejects, rejected values, and the share of lines with a
+    rejection (percent, two decimals), worst files first.
+
+    One pass: each kept line counts its own failures, then lines are summed
+    per file with map-side partial aggregation, so a file holding a large
+    share of all lines is mostly reduced before the shuffle.
+    """
+    failures = F.aggregate(
+        F.array(*[X.fails(r.source, r.typed()).cast("int") for r in TYPING_RULES]),
+        F.lit(0),
+        lambda acc, x: acc + x,
+    )
+    per_line = kept_bookings(raw).select("source_file", failures.alias("__failures"))
+    return (
+        per_line.groupBy("source_file")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("__failures") > 0).alias("lines_rejected"),
+            F.sum("__failures").cast("bigint").alias("values_rejected"),
+        )
+        .withColumn("rejected_pct", X.percent_of("lines_rejected", "lines", 2))
+        .orderBy(F.desc("rejected_pct"), F.asc("source_file"))
+    )
+
+
 def remove_repeated_loads(trips: DataFrame) -> DataFrame:
     """Keep, among trips equal in every column but ``id`` (NULLs equal), only
     the one with the smallest id.

@@ -164,6 +164,11 @@ def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.cast_failure_profile(_raw(spark, data_dir))
 
 
+def rejection_rate_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of landed lines with a rejected value, per source file."""
+    return Q.rejection_rate_by_file(_raw(spark, data_dir))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw line counts against the lines the cleaning keeps."""
     return Q.layer_reconciliation(_raw(spark, data_dir))
