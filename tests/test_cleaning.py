@@ -143,3 +143,27 @@ def test_rejection_rate_by_file(spark, data_dir):
     assert sorted(tuple(r) for r in got) == want
     shares = [r["rejected_pct"] for r in got]
     assert shares == sorted(shares, reverse=True)
+
+
+def test_canonical_route_counts(spark, data_dir):
+    trips = [r.asDict() for r in spark.read.parquet(os.path.join(data_dir, "road_trips.parquet")).collect()]
+    occurrences = collections.Counter(
+        v for r in trips for v in (r["pickup_location"], r["drop_location"]) if v is not None
+    )
+    best: dict = {}
+    for spelling, n in occurrences.items():
+        form = brute.normalized_place(spelling)
+        cur = best.get(form)
+        if cur is None or (-n, spelling) < (-cur[1], cur[0]):
+            best[form] = (spelling, n)
+
+    def canon(v):
+        return None if v is None else best[brute.normalized_place(v)][0]
+
+    want = collections.Counter(
+        (canon(r["pickup_location"]), canon(r["drop_location"]))
+        for r in trips
+        if r["booking_status"] == "Success"
+    )
+    got = {(r[0], r[1]): r[2] for r in Q.canonical_route_counts(spark, data_dir).collect()}
+    assert got == dict(want)

@@ -6,7 +6,7 @@ typing failures, repeated loads and the latest version of each booking.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,18 +57,69 @@ def location_spelling_variants(raw: DataFrame) -> DataFrame:
     so the Python normalisation runs once per distinct spelling, in Arrow
     batches, instead of once per line.
     """
-    pooled = raw.select(
-        F.explode(F.array(F.col("pickup_location"), F.col("drop_location"))).alias("spelling")
-    ).where(F.col("spelling").isNotNull())
-    spellings = pooled.groupBy("spelling").agg(F.count(F.lit(1)).alias("__n"))
     return (
-        spellings.withColumn("normalized_name", _normalized_name("spelling"))
+        _spelling_counts(raw)
+        .withColumn("normalized_name", _normalized_name("spelling"))
         .groupBy("normalized_name")
-        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("__n").alias("occurrences"))
+        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("occurrences").alias("occurrences"))
         .where(F.col("spellings") >= 2)
     )
 
 
+def _spelling_counts(df: DataFrame) -> DataFrame:
+    """Occurrences of each exact place spelling, pickups and drops pooled."""
+    pooled = df.select(
+        F.explode(F.array(F.col("pickup_location"), F.col("drop_location"))).alias("spelling")
+    ).where(F.col("spelling").isNotNull())
+    return pooled.groupBy("spelling").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def canonical_place_names(df: DataFrame) -> DataFrame:
+    """Every exact place spelling with the canonical spelling of its
+    normalised form (NFC, outer white space removed, lower case): the form's
+    most frequent spelling, ties broken by the smaller text.
+
+    One row per distinct spelling; the window runs over the spellings of one
+    form, which are few however many lines use them.
+    """
+    counted = _spelling_counts(df).withColumn("normalized_name", _normalized_name("spelling"))
+    best = Window.partitionBy("normalized_name").orderBy(F.desc("occurrences"), F.asc("spelling"))
+    return counted.select(
+        "spelling",
+        "normalized_name",
+        F.first("spelling").over(best).alias("canonical_name"),
+        "occurrences",
+    )
+
+
+def canonical_route_counts(trips: DataFrame) -> DataFrame:
+    """Successful rides per directed route after mapping both places to their
+    canonical spellings, so variants of one place count together.
+
+    The spelling map has one row per distinct spelling; it is joined on the
+    exact text, and adaptive execution broadcasts it when its measured size
+    is small and splits a skewed place's partition otherwise. A NULL place
+    stays NULL.
+    """
+    ok = trips.where(F.col("booking_status") == F.lit(S.STATUS_SUCCESS)).select(
+        "pickup_location", "drop_location"
+    )
+    names = canonical_place_names(trips).select("spelling", "canonical_name")
+    pick = names.select(
+        F.col("spelling").alias("pickup_location"), F.col("canonical_name").alias("pickup_name")
+    )
+    drop = names.select(
+        F.col("spelling").alias("drop_location"), F.col("canonical_name").alias("drop_name")
+    )
+    return (
+        ok.join(pick, "pickup_location", "left")
+        .join(drop, "drop_location", "left")
+        .groupBy("pickup_name", "drop_name")
+        .agg(F.count(F.lit(1)).alias("rides"))
+        .withColumnsRenamed({"pickup_name": "pickup_location", "drop_name": "drop_location"})
+    )
+
+
 def late_arrivals(raw: DataFrame, hours: float = 48.0) -> DataFrame:
     """Landed lines that arrived more than ``hours`` after the booking was
     made; lines whose request moment cannot be read are left out."""

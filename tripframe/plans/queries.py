@@ -164,6 +164,12 @@ def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.cast_failure_profile(_raw(spark, data_dir))
 
 
+def canonical_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful trips per route with place spellings mapped to one
+    canonical name each."""
+    return Q.canonical_route_counts(_trips(spark, data_dir))
+
+
 def rejection_rate_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of landed lines with a rejected value, per source file."""
     return Q.rejection_rate_by_file(_raw(spark, data_dir))
