@@ -120,9 +120,13 @@ def hourly_windows(
     lateness: str = "48 hours",
     width: str = "1 hour",
 ) -> StreamingQuery:
-    """Bookings per hour of request time. Lines whose request moment is more
-    than ``lateness`` behind the latest one seen are past the watermark and
-    no longer counted; each batch writes the windows it updated."""
+    """Bookings per hour of request time, accepting lines up to
+    ``lateness`` behind the latest request moment seen. Every line within
+    that limit is counted; a window's state is dropped once the watermark
+    passes its end, so memory stays bounded. A line later than the limit is
+    not guaranteed to be dropped: as Spark only promises the one direction,
+    it may still be counted by the batch it arrives in. Each batch writes the
+    windows it updated."""
     # Event time is the wall-clock request moment placed on the UTC time
     # line, so hour windows fall on wall-clock hours whatever the session
     # time zone; window bounds are turned back into wall-clock timestamps.
