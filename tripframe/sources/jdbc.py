@@ -32,7 +32,7 @@ def _id_bounds(
     return bounds[0], bounds[1]
 
 
-def _as_trips(df: DataFrame) -> DataFrame:
+def as_trip_types(df: DataFrame) -> DataFrame:
     """Database column types back to the typed trips schema; a ``TIME``
     column (read as a timestamp) is written as ``HH:mm:ss`` text."""
     time_type = df.schema["time"].dataType
@@ -62,7 +62,7 @@ def read_trips_jdbc(
     lo, hi = _id_bounds(spark, url, table, properties)
     options = dict(properties, fetchsize=str(fetch_size))
     if lo is None:
-        return _as_trips(spark.read.jdbc(url, table, properties=options))
+        return as_trip_types(spark.read.jdbc(url, table, properties=options))
     raw = spark.read.jdbc(
         url,
         table,
@@ -72,7 +72,7 @@ def read_trips_jdbc(
         numPartitions=max(1, min(num_partitions, int(hi) - int(lo) + 1)),
         properties=options,
     )
-    return _as_trips(raw)
+    return as_trip_types(raw)
 
 
 def append_trips_jdbc(
