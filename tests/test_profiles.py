@@ -223,3 +223,34 @@ def test_date_parts(spark):
     rows = df.select(date_parts("at").alias("p")).collect()
     assert tuple(rows[0]["p"]) == (3, 0, 17)
     assert tuple(rows[1]["p"]) == (None, None, None)
+
+
+def test_rebooking_after_cancel(spark, data_dir):
+    trips = [
+        r for r in _rows(spark, data_dir, "road_trips")
+        if r["date"] is not None and r["time"] is not None and r["customer_id"] is not None
+    ]
+    moments = {}
+    for r in trips:
+        try:
+            moments[r["id"]] = dt.datetime.combine(r["date"], dt.time.fromisoformat(r["time"]))
+        except ValueError:
+            continue
+    by_rider = collections.defaultdict(list)
+    for r in trips:
+        if r["id"] in moments:
+            by_rider[r["customer_id"]].append(r)
+    want = set()
+    for r in trips:
+        if r["id"] not in moments or r["booking_status"] not in ("Canceled by Customer", "Canceled by Driver"):
+            continue
+        at = moments[r["id"]]
+        later = [o for o in by_rider[r["customer_id"]] if moments[o["id"]] > at]
+        if not later:
+            continue
+        nxt = min(later, key=lambda o: (moments[o["id"]], o["id"]))
+        minutes = (moments[nxt["id"]] - at).total_seconds() / 60
+        if minutes <= 30:
+            want.add((r["id"], r["customer_id"], at, nxt["id"], moments[nxt["id"]], nxt["booking_status"], minutes))
+    got = {tuple(r) for r in Q.rebooking_after_cancel(spark, data_dir).collect()}
+    assert got == want
