@@ -60,11 +60,14 @@ def _missing_profile(rows, columns, string_columns):
     return sorted(out, key=lambda t: (t[3], t[0]))
 
 
-def test_schema_report(spark, data_dir):
-    raw = spark.read.parquet(os.path.join(data_dir, "raw_bookings.parquet"))
-    got = [tuple(r) for r in Q.raw_schema_report(spark, data_dir).orderBy("position").collect()]
+@pytest.mark.parametrize("layer", ["raw", "silver"])
+def test_schema_report(spark, data_dir, layer):
+    table = "raw_bookings" if layer == "raw" else "road_trips"
+    df = spark.read.parquet(os.path.join(data_dir, f"{table}.parquet"))
+    job = getattr(Q, f"{layer}_schema_report")(spark, data_dir)
+    got = [tuple(r) for r in job.orderBy("position").collect()]
     want = [
-        (i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(raw.schema.fields)
+        (i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields)
     ]
     assert got == want
 
@@ -96,12 +99,22 @@ def test_unusable_columns(spark, data_dir):
     assert got == sorted(want)
 
 
-def test_summary_stats(spark, data_dir):
-    rows = _rows(spark, data_dir, "raw_bookings")
-    got = {r["column_name"]: r for r in Q.raw_summary_stats(spark, data_dir).collect()}
-    assert list(got) == S.RAW_MEASURES
-    for m in S.RAW_MEASURES:
-        values = [v for v in (brute.number_of(r[m]) for r in rows) if v is not None]
+@pytest.mark.parametrize("layer", ["raw", "silver"])
+def test_summary_stats(spark, data_dir, layer):
+    table, measures = (
+        ("raw_bookings", S.RAW_MEASURES) if layer == "raw" else ("road_trips", S.SILVER_MEASURES)
+    )
+    rows = _rows(spark, data_dir, table)
+    got = {r["column_name"]: r for r in getattr(Q, f"{layer}_summary_stats")(spark, data_dir).collect()}
+    assert list(got) == measures
+
+    def number(v):
+        if layer == "raw":
+            return brute.number_of(v)
+        return None if v is None else float(v)
+
+    for m in measures:
+        values = [v for v in (number(r[m]) for r in rows) if v is not None]
         r = got[m]
         assert r["count"] == len(values)
         if not values:
