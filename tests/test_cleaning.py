@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,3 +169,32 @@ def test_canonical_route_counts(spark, data_dir):
     )
     got = {(r[0], r[1]): r[2] for r in Q.canonical_route_counts(spark, data_dir).collect()}
     assert got == dict(want)
+
+
+MOMENT = re.compile(r"([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})")
+
+
+def _request_moment(text):
+    m = MOMENT.fullmatch(text) if text is not None else None
+    if not m:
+        return None
+    try:
+        return dt.datetime.fromisoformat(f"{m.group(1)} {m.group(2)}")
+    except ValueError:
+        return None
+
+
+def test_landing_delay_by_file(spark, data_dir):
+    per_file = collections.defaultdict(list)
+    for r in _raw_rows(spark, data_dir):
+        at = _request_moment(r["date"])
+        if at is not None and r["received_at"] is not None:
+            per_file[r["source_file"]].append((r["received_at"] - at).total_seconds() / 3600)
+    got = {r["source_file"]: r for r in Q.landing_delay_by_file(spark, data_dir).collect()}
+    assert set(got) == set(per_file)
+    for f, delays in per_file.items():
+        r = got[f]
+        assert r["lines"] == len(delays)
+        assert abs(r["mean_hours"] - sum(delays) / len(delays)) < 1e-6
+        assert abs(r["max_hours"] - max(delays)) < 1e-6
+        assert r["late_lines"] == sum(d > 48 for d in delays)

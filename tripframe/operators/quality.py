@@ -133,6 +133,30 @@ def late_arrivals(raw: DataFrame, hours: float = 48.0) -> DataFrame:
     return late.where(F.col("hours_late") > F.lit(hours))
 
 
+def landing_delay_by_file(raw: DataFrame, hours: float = 48.0) -> DataFrame:
+    """Per landed source file: lines with a readable request moment, the
+    mean and greatest hours between request and arrival, and how many lines
+    arrived more than ``hours`` late; slowest files first.
+
+    One grouping on the file with map-side partial aggregation, so a file
+    holding a large share of all lines is reduced before the shuffle.
+    """
+    booked = raw.select(
+        "source_file",
+        X.hours_between(X.request_moment("date"), F.col("received_at")).alias("__delay"),
+    ).where(F.col("__delay").isNotNull())
+    return (
+        booked.groupBy("source_file")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.avg("__delay").alias("mean_hours"),
+            F.max("__delay").alias("max_hours"),
+            F.count_if(F.col("__delay") > F.lit(hours)).alias("late_lines"),
+        )
+        .orderBy(F.desc("max_hours"), F.asc("source_file"))
+    )
+
+
 def layer_reconciliation(raw: DataFrame) -> DataFrame:
     """One row reconciling raw line counts with the lines the cleaning keeps."""
     status = F.col("booking_status")

@@ -170,6 +170,11 @@ def canonical_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.canonical_route_counts(_trips(spark, data_dir))
 
 
+def landing_delay_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours between request and arrival of landed lines, per source file."""
+    return Q.landing_delay_by_file(_raw(spark, data_dir))
+
+
 def rejection_rate_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of landed lines with a rejected value, per source file."""
     return Q.rejection_rate_by_file(_raw(spark, data_dir))
