@@ -198,3 +198,23 @@ def test_landing_delay_by_file(spark, data_dir):
         assert abs(r["mean_hours"] - sum(delays) / len(delays)) < 1e-6
         assert abs(r["max_hours"] - max(delays)) < 1e-6
         assert r["late_lines"] == sum(d > 48 for d in delays)
+
+
+def test_rejection_drift_by_month(spark, data_dir):
+    counts = collections.defaultdict(lambda: [0, 0])
+    for r in _raw_rows(spark, data_dir):
+        if not brute.kept(r):
+            continue
+        day = brute.date_of(r["date"])
+        month = None if day is None else day.replace(day=1)
+        for name, src, fn in brute.RULES:
+            c = counts[(month, name)]
+            if r[src] is not None:
+                c[0] += 1
+                c[1] += fn(r[src]) is None
+    want = {k: tuple(v) for k, v in counts.items()}
+    got = {
+        (r["month"], r["column_name"]): (r["checked"], r["failures"])
+        for r in Q.rejection_drift_by_month(spark, data_dir).collect()
+    }
+    assert got == want

@@ -250,6 +250,38 @@ def rejection_rate_by_file(raw: DataFrame) -> DataFrame:
     )
 
 
+def rejection_drift_by_month(raw: DataFrame) -> DataFrame:
+    """Per request month and typed column: non-NULL raw values checked, how
+    many the column's rule rejects, and that share in percent (two
+    decimals), to see an export's formats change over time. Lines whose date
+    cannot be read fall in a NULL month.
+
+    One pass: each kept line is expanded to its eight checked fields and the
+    counts are aggregated map-side per (month, column), a group count that
+    does not grow with the data.
+    """
+    kept = kept_bookings(raw)
+    checks = F.array(
+        *[
+            F.struct(
+                F.lit(r.column_name).alias("column_name"),
+                F.col(r.source).isNotNull().alias("checked"),
+                X.fails(r.source, r.typed()).alias("failed"),
+            )
+            for r in TYPING_RULES
+        ]
+    )
+    return (
+        kept.select(X.month_start(X.parse_date("date")).alias("month"), F.inline(checks))
+        .groupBy("month", "column_name")
+        .agg(
+            F.count_if(F.col("checked")).alias("checked"),
+            F.count_if(F.col("failed")).alias("failures"),
+        )
+        .withColumn("failure_pct", X.percent_of("failures", "checked", 2))
+    )
+
+
 def remove_repeated_loads(trips: DataFrame) -> DataFrame:
     """Keep, among trips equal in every column but ``id`` (NULLs equal), only
     the one with the smallest id.

@@ -175,6 +175,11 @@ def landing_delay_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.landing_delay_by_file(_raw(spark, data_dir))
 
 
+def rejection_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rejected values per request month and typed column."""
+    return Q.rejection_drift_by_month(_raw(spark, data_dir))
+
+
 def rejection_rate_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of landed lines with a rejected value, per source file."""
     return Q.rejection_rate_by_file(_raw(spark, data_dir))
