@@ -16,6 +16,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,16 @@ from tripframe.llm.batches import read_bytes, runs, structs
 
 BYTES = [bytes([b]) for b in range(256)]
 
-#: Words remembered per worker, and the longest one worth remembering.
-CACHE_WORDS, CACHE_CHARS = 500_000, 48
+#: White space and what follows it up to the next: no word reaches across the
+#: start of such a chunk, so chunks are cut into words on their own.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+
+#: Bits that number a token, so that a pair of them is one number.
+TOKEN_BITS = 24
+
+#: What a worker remembers: chunks, the longest one worth it, pairs of tokens.
+CACHE_CHUNKS, CACHE_CHARS, CACHE_JOINS = 1_000_000, 48, 2_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -60,10 +69,12 @@ class TrieEncoder:
         self.tokens = {i: t for t, i in self.ids.items()} | {
             i: t.encode() for t, i in self.special.items()
         }
-        sizes = sorted({len(t) for t in self.ids}, reverse=True)
-        #: at each depth, the token lengths that may end there, longest first
-        self.sizes = [[s for s in sizes if s <= d] for d in range(sizes[0] + 1)]
-        self.joins: dict[tuple[bytes, bytes], bool] = {}
+        #: tokens numbered from 1; 0 stands for the start of a word
+        self.spelt = [b"", *self.ids]
+        self.id_of = [-1, *self.ids.values()]
+        self.numbers = {token: i for i, token in enumerate(self.spelt) if i}
+        self.longest = max(map(len, self.spelt))
+        self.joins: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
         self.marked = {t: array("I", [i]).tobytes() for t, i in self.special.items()}
 
@@ -86,16 +97,16 @@ class TrieEncoder:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def follows(self, before: bytes, token: bytes) -> bool:
-        """Whether ``token`` may stand right after ``before`` (b"" at the start)."""
-        key = (before, token)
-        known = self.joins.get(key)
-        if known is None:
-            if len(self.joins) >= 2 * CACHE_WORDS:
-                self.joins.clear()
-            known = self.merge(before + token) == [x for x in key if x]
-            self.joins[key] = known
-        return known
+    def follows(self, pair: int) -> bool:
+        """Whether the second token of a pair may stand right after the first
+        (0 at the start)."""
+        before = self.spelt[pair >> TOKEN_BITS]
+        token = self.spelt[pair % (1 << TOKEN_BITS)]
+        fits = self.merge(before + token) == [x for x in (before, token) if x]
+        if len(self.joins) >= CACHE_JOINS:
+            self.joins.clear()
+        self.joins[pair] = fits
+        return fits
 
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """Ids of each word, as little-endian 32-bit integers."""
@@ -106,28 +117,33 @@ class TrieEncoder:
                 node = node.setdefault(BYTES[byte], {})
             node[""] = word
         encoded = {}
-        ids, joins, sizes = self.ids, self.joins, self.sizes
-        longest = len(sizes) - 1
-        last = [b""]
+        numbers, joins, longest = self.numbers, self.joins, self.longest
+        last, sizes = [0], [0]
         walk = [(child, 1, key) for key, child in root.items()]
         while walk:
             node, depth, path = walk.pop()  # of the path, as much as a token can hold
-            del last[depth:]
-            # a token most often grows from the one before it
-            for size in (len(last[-1]) + 1, *sizes[min(depth, longest)]):
-                token = path[-size:]
-                if token in ids:
-                    before = last[depth - size]
-                    fits = joins.get((before, token))
-                    if fits or fits is None and self.follows(before, token):
+            del last[depth:], sizes[depth:]
+            # the last token seldom begins before the one a byte earlier
+            likely = sizes[-1] + 1
+            for size in chain(
+                range(likely, 0, -1), range(likely + 1, min(depth, longest) + 1)
+            ):
+                token = numbers.get(path[-size:])
+                if token:
+                    pair = last[depth - size] << TOKEN_BITS | token
+                    fits = joins.get(pair)
+                    if fits is None:
+                        fits = self.follows(pair)
+                    if fits:
                         last.append(token)
+                        sizes.append(size)
                         break
             for key, child in node.items():
                 if key == "":
                     at, found = depth, []
                     while at:
-                        found.append(ids[last[at]])
-                        at -= len(last[at])
+                        found.append(self.id_of[last[at]])
+                        at -= sizes[at]
                     encoded[child] = array("I", found[::-1]).tobytes()
                 else:
                     walk.append((child, depth + 1, path[1 - longest :] + key))
@@ -139,19 +155,22 @@ class TrieEncoder:
         cut = []
         for text in texts:
             parts = self.marks.split(text)
-            words = [word for word, _ in self.cut(parts[0])]
+            chunks = CHUNK.findall(parts[0])
             for mark, part in zip(parts[1::2], parts[2::2], strict=True):
-                words += [mark, *(word for word, _ in self.cut(part))]
-            cut.append(words)
-        if len(self.known) >= CACHE_WORDS:
+                chunks += [mark, *CHUNK.findall(part)]
+            cut.append(chunks)
+        if len(self.known) >= CACHE_CHUNKS:
             self.known.clear()
         self.known.update(self.marked)
-        new = {word for words in cut for word in words}.difference(self.known)
-        self.known.update(self.encode_words(new))
-        encoded = [b"".join(map(self.known.__getitem__, words)) for words in cut]
-        for word in new:
-            if len(word) > CACHE_CHARS:
-                del self.known[word]
+        new = {chunk for chunks in cut for chunk in chunks}.difference(self.known)
+        words = {chunk: [word for word, _ in self.cut(chunk)] for chunk in new}
+        ids = self.encode_words({word for found in words.values() for word in found})
+        for chunk, found in words.items():
+            self.known[chunk] = b"".join(map(ids.__getitem__, found))
+        encoded = [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
+        for chunk in new:
+            if len(chunk) > CACHE_CHARS:
+                del self.known[chunk]
         return encoded
 
     def decode(self, ids: bytes) -> str:

@@ -30,7 +30,7 @@ from tripframe.llm.batches import read_bytes, runs
 from tripframe.sources.storage import materialize
 
 #: Words remembered per worker, and the longest one worth remembering.
-CACHE_WORDS, CACHE_BYTES = 500_000, 48
+CACHE_WORDS, CACHE_BYTES = 1_000_000, 48
 
 PIECE = {
     "start": (pa.int64(), T.LongType()),
@@ -60,7 +60,7 @@ class WordEncoder:
         if len(self.known) >= CACHE_WORDS:
             self.known.clear()
         new = list({word for words in cut for word in words}.difference(self.known))
-        found = self.tokenizer.encode_batch(
+        found = self.tokenizer.encode_batch_fast(
             [word.decode() for word in new], add_special_tokens=False
         )
         self.known.update(

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripframe.llm import bpe_trie, packing, token_counts
-from tripframe.sources.storage import read_table
+from tripframe.llm import bpe_trie, packing, quality_classifier, secret_scan, token_counts
+from tripframe.sources.storage import materialize, read_table
 
 
 def tokenizer_file(name: str) -> str:
@@ -46,3 +46,51 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(
         texts(spark, data_dir), tokenizer_file("word_bpe_49k.json"), size=2048, with_ids=False
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts per known format, a digest of those
+    spans, and all spans, also of strings that only look random."""
+    docs = texts(spark, data_dir)
+    found = secret_scan.scan(docs, secret_scan.train(docs))
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    return found.select(
+        "doc_id",
+        *(
+            (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+            for kind in secret_scan.FORMATS
+        ),
+        F.sha2(secret_scan.listed(known), 256).alias("base_sha256"),
+        secret_scan.listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A third of the documents, whose labels no model may learn from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+
+
+def quality_model(
+    spark: SparkSession, stats: DataFrame, data_dir: str
+) -> quality_classifier.QualityModel | None:
+    """Fit on the labels of all documents in ``stats`` that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return quality_classifier.fit(
+        stats.join(labels.select("doc_id", "quality"), "doc_id"), label="quality"
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a document is of good quality, learned from the labels
+    of two thirds of the documents."""
+    stats = materialize(
+        quality_classifier.with_statistics(texts(spark, data_dir)).select("doc_id", "statistics")
+    )
+    model = quality_model(spark, stats, data_dir)
+    scored = stats.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        quality_classifier.score(model, F.col("statistics")).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

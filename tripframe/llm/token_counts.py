@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -27,8 +28,11 @@ from tripframe.llm.batches import read_bytes, runs, structs
 
 SEGMENT = re.compile(" +[^ ]*")
 
-#: Segments remembered per worker, and the longest one worth remembering.
-CACHE_SEGMENTS, CACHE_CHARS = 500_000, 48
+#: Bits that number a piece, so that a pair of them is one number.
+PIECE_BITS = 24
+
+#: What a worker remembers: segments, the longest one worth it, pairs of pieces.
+CACHE_SEGMENTS, CACHE_CHARS, CACHE_JOINS = 1_000_000, 48, 2_000_000
 
 
 class PrefixCounter:
@@ -43,8 +47,10 @@ class PrefixCounter:
             for i in range(pieces.get_piece_size())
             if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))
         }
+        self.pieces = ["", *self.rank]
+        self.ids = {piece: i for i, piece in enumerate(self.pieces) if i}
         self.longest = max(map(len, self.rank), default=1)
-        self.joins: dict[tuple[str, str], bool] = {}
+        self.joins: dict[int, bool] = {}
         self.totals: dict[str, int] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -62,16 +68,15 @@ class PrefixCounter:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def follows(self, before: str, piece: str) -> bool:
-        """Whether ``piece`` may stand right after ``before`` ("" at the start)."""
-        key = (before, piece)
-        known = self.joins.get(key)
-        if known is None:
-            if len(self.joins) >= 2 * CACHE_SEGMENTS:
-                self.joins.clear()
-            known = self.merge(before + piece) == [x for x in key if x]
-            self.joins[key] = known
-        return known
+    def follows(self, pair: int) -> bool:
+        """Whether the second piece of a pair may stand right after the first
+        (0 at the start, or after a character without a piece)."""
+        before, piece = self.pieces[pair >> PIECE_BITS], self.pieces[pair % (1 << PIECE_BITS)]
+        fits = self.merge(before + piece) == [x for x in (before, piece) if x]
+        if len(self.joins) >= CACHE_JOINS:
+            self.joins.clear()
+        self.joins[pair] = fits
+        return fits
 
     def prefixes(self, segments: list[str]) -> Iterator[list[int]]:
         """For each segment, the tokens of its prefixes, the empty one first.
@@ -80,24 +85,30 @@ class PrefixCounter:
         begin alike, so sorted segments share that work. A list is valid until
         the next one is asked for.
         """
-        rank, joins, longest = self.rank, self.joins, self.longest
-        last, count, done = [""], [0], ""
+        ids, joins, longest = self.ids, self.joins, self.longest
+        last, size, count, done = [0], [0], [0], ""
         for segment in segments:
             same = len(commonprefix((done, segment)))
-            del last[same + 1 :], count[same + 1 :]
+            del last[same + 1 :], size[same + 1 :], count[same + 1 :]
             for end in range(same + 1, len(segment) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = segment[start:end]
-                    if piece in rank:
-                        fits = joins.get((last[start], piece))
-                        if fits or fits is None and self.follows(last[start], piece):
+                # the last token seldom begins before the one a character earlier
+                likely, first = end - 1 - size[-1], max(0, end - longest)
+                for start in chain(range(likely, end), range(first, likely)):
+                    piece = ids.get(segment[start:end])
+                    if piece:
+                        pair = last[start] << PIECE_BITS | piece
+                        fits = joins.get(pair)
+                        if fits is None:
+                            fits = self.follows(pair)
+                        if fits:
                             last.append(piece)
+                            size.append(end - start)
                             count.append(count[start] + 1)
                             break
                 else:  # a character without a piece becomes one token per byte
-                    char = segment[end - 1]
-                    last.append(char)
-                    count.append(count[end - 1] + len(char.encode()))
+                    last.append(0)
+                    size.append(1)
+                    count.append(count[-1] + len(segment[end - 1].encode()))
             done = segment
             yield count
 
