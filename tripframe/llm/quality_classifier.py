@@ -110,6 +110,23 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def invert(positive: np.ndarray) -> np.ndarray:
+    """Inverse of a small positive definite matrix by Gauss-Jordan steps.
+
+    It works element by element: threaded linear algebra can hang in a process
+    that has forked, as a Spark session's has.
+    """
+    left, right = positive.copy(), np.eye(len(positive))
+    for k in range(len(left)):
+        right[k] /= left[k, k]
+        left[k] /= left[k, k]
+        factors = left[:, k].copy()
+        factors[k] = 0
+        left -= factors[:, None] * left[k]
+        right -= factors[:, None] * right[k]
+    return right
+
+
 def fit(
     labelled: DataFrame,
     label: str = "label",
@@ -166,8 +183,8 @@ def fit(
     )
     equations[added["cell"].to_numpy()] = added["value"].to_numpy()
     equations = equations.reshape(features + 1, features + 2)
-    inverse = np.linalg.inv(equations[:, :-1] + penalty * np.sqrt(n) * np.eye(features + 1))
-    model.ridge = inverse @ equations[:, -1]
+    inverse = invert(equations[:, :-1] + penalty * np.sqrt(n) * np.eye(features + 1))
+    model.ridge = (inverse * equations[:, -1]).sum(1)
 
     @F.arrow_udf("double")
     def left_out(stats: pa.Array, labels: pa.Array) -> pa.Array:
