@@ -12,8 +12,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripframe.llm import bpe_trie, packing, quality_classifier, secret_scan, token_counts
-from tripframe.sources.storage import materialize, read_table
+from tripframe.llm import (
+    bpe_trie,
+    host_rules,
+    ngram_join,
+    order_minhash,
+    packing,
+    quality_classifier,
+    secret_scan,
+    token_counts,
+    warc,
+)
+from tripframe.operators.cleaning import surrogate_key
+from tripframe.sources.storage import fresh_location, materialize, read_table
 
 
 def tokenizer_file(name: str) -> str:
@@ -94,3 +105,106 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         quality_classifier.score(model, F.col("statistics")).alias("score"),
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule measures of every document, its host's failure rate, and whether
+    the document is kept."""
+    found = host_rules.apply_rules(texts(spark, data_dir, "source"), keep_text=False)
+    return found.select(
+        "doc_id", *host_rules.MEASURES, "base_failed", "kept", "host_failure_rate", "host_condemned"
+    )
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, whose last quarter
+    is replaced by the start of the next document, and how alike the
+    fingerprints of the document, its copy and the next document are."""
+    docs = texts(spark, data_dir).withColumn("text", F.coalesce("text", F.lit("")))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = materialize(
+        surrogate_key(
+            docs.select("doc_id", F.length("text").alias("n_chars")),
+            ["doc_id"],
+            start=0,
+            id_col="place",
+            num_partitions=ranges,
+        )
+    )
+    n = order.count()
+    after = order.select(
+        F.col("doc_id").alias("next_id"), ((F.col("place") + n - 1) % max(n, 1)).alias("place")
+    )
+    pairs = order.join(after, "place").select(
+        "doc_id", "next_id", F.floor(F.col("n_chars") / 4).cast("int").alias("cut")
+    )
+    heads = docs.join(
+        pairs.select(F.col("doc_id").alias("before"), F.col("next_id").alias("doc_id"), "cut"),
+        "doc_id",
+    ).select(
+        F.col("before").alias("doc_id"),
+        F.col("doc_id").alias("next_id"),
+        "cut",
+        F.left("text", F.col("cut")).alias("head"),
+    )
+    edited = docs.join(heads, "doc_id").withColumn(
+        "edited", F.concat(F.left("text", F.length("text") - F.col("cut")), "head")
+    )
+    marked = materialize(
+        edited.select(
+            "doc_id",
+            "next_id",
+            F.length("text").cast("long").alias("n_chars"),
+            F.sha2("edited", 256).alias("edited_sha256"),
+            F.explode(
+                F.array(
+                    F.struct(F.lit(False).alias("copy"), F.col("text")),
+                    F.struct(F.lit(True).alias("copy"), F.col("edited").alias("text")),
+                )
+            ).alias("version"),
+        )
+        .select("*", "version.*")
+        .transform(order_minhash.fingerprint)
+        .drop("version", "text")
+    )
+    own = marked.where(~F.col("copy"))
+    copies = marked.where("copy").select(
+        "doc_id", F.col("fingerprint").alias("edited_fingerprint")
+    )
+    others = own.select(
+        F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint")
+    )
+    like = order_minhash.likeness
+    return (
+        own.join(copies, "doc_id")
+        .join(others, "next_id")
+        .select(
+            "doc_id",
+            "n_chars",
+            "edited_sha256",
+            "fingerprint",
+            "edited_fingerprint",
+            like("fingerprint", "edited_fingerprint").alias("near_edited"),
+            like("fingerprint", "next_fingerprint").alias("near_next"),
+        )
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their five-word
+    shingles, directly or through others."""
+    return ngram_join.near_duplicates(texts(spark, data_dir))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back, and return what each
+    record says of its page."""
+    folder = fresh_location(spark, "warc")
+    warc.write(read_table(spark, data_dir, "pages"), folder)
+    return warc.read(spark, folder).select(
+        F.col("key").cast("long").alias("page_id"),
+        "payload_bytes",
+        F.col("digest").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
