@@ -112,8 +112,9 @@ class PrefixCounter:
             done = segment
             yield count
 
-    def counts(self, texts: list[str]) -> list[int]:
-        """Tokens of each whole text."""
+    def counts(self, texts: list[str], limit: int) -> list[tuple[int, int]]:
+        """Tokens of each whole text, and the characters of its longest prefix
+        with at most ``limit`` tokens."""
         cut = [self.segments(text) for text in texts]
         if len(self.totals) >= CACHE_SEGMENTS:
             self.totals.clear()
@@ -121,12 +122,27 @@ class PrefixCounter:
         totals = dict(zip(new, (c[-1] for c in self.prefixes(new)), strict=True))
         known = self.totals
         known.update(totals)
-        found = [sum(map(known.__getitem__, parts)) for parts in cut]
+        found = []
+        for text, parts in zip(texts, cut, strict=True):
+            sizes = list(map(known.__getitem__, parts))
+            n = sum(sizes)
+            found.append((n, len(text) if n <= limit else self.fitting(parts, sizes, limit)))
         for segment in new:
             if len(segment) > CACHE_CHARS:
                 del known[segment]
         return found
 
+    def fitting(self, segments: list[str], sizes: list[int], limit: int) -> int:
+        """Characters that fit in ``limit`` tokens, when not all segments do.
+
+        Every segment adds a token at least, so the cut lies in the first one
+        that leads beyond the limit."""
+        at = int(np.searchsorted(np.cumsum(sizes), limit, "right"))
+        room = limit - sum(sizes[:at])
+        counts = next(self.prefixes([segments[at]]))
+        within = max(i for i, n in enumerate(counts) if n <= room)
+        return max(0, sum(map(len, segments[:at])) + within - 1)
+
     @staticmethod
     def segments(text: str) -> list[str]:
         """The model puts one space before a text and reads its own space mark
@@ -189,14 +205,10 @@ def token_counts(
         for batch in batches:
             rows = []
             for texts in runs(batch):
-                for value, n in zip(texts, counter.counts(texts), strict=True):
-                    fits, table = len(value), None
-                    if n > limit or with_prefixes:
-                        table = counter.table(value)
-                        fits = int(np.flatnonzero(table <= limit)[-1])
-                    rows.append(
-                        (len(value.encode()), n, fits, table if with_prefixes else None)
-                    )
+                counts = counter.counts(texts, limit)
+                for value, (n, fits) in zip(texts, counts, strict=True):
+                    table = counter.table(value) if with_prefixes else None
+                    rows.append((len(value.encode()), n, fits, table))
             yield structs(COUNTS, rows)
 
     found = df.withColumn("__counts", counted(F.col(text)))
