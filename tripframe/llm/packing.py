@@ -56,7 +56,11 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [text.encode().split() for text in texts]
+        cut = []
+        for text in texts:
+            data = text.encode()
+            # the tokenizer ignores case, but for the special strings in a text
+            cut.append((data if b"<|" in data else data.lower()).split())
         if len(self.known) >= CACHE_WORDS:
             self.known.clear()
         new = list({word for words in cut for word in words}.difference(self.known))
