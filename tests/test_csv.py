@@ -60,3 +60,23 @@ def test_short_line_stops_the_read(spark):
     folder = _export([_line(HEADER), _line(["x"] * 5)])
     with pytest.raises(Exception, match="field count differs"):
         read_landed_bookings(spark, folder).collect()
+
+
+def test_each_file_is_bound_by_its_own_header(spark):
+    # Two made-up exports with the same columns in another order and case.
+    folder = _export([_line(HEADER), _line([f"{h}-1" for h in HEADER])])
+    other = list(reversed(HEADER))
+    with open(os.path.join(folder, "second export.csv"), "w", encoding="utf-8") as f:
+        f.write(_line([h.upper() for h in other]) + "\n" + _line([f"{h}-2" for h in other]) + "\n")
+    rows = {r["booking_id"]: r for r in read_landed_bookings(spark, folder).collect()}
+    assert sorted(rows) == ["Booking_ID-1", "Booking_ID-2"]
+    for i in (1, 2):
+        assert rows[f"Booking_ID-{i}"]["driver_ratings"] == f"Driver_Ratings-{i}"
+
+
+def test_a_file_lacking_a_column_stops_the_read(spark):
+    folder = _export([_line(HEADER), _line(["x"] * len(HEADER))])
+    with open(os.path.join(folder, "short.csv"), "w", encoding="utf-8") as f:
+        f.write(_line(HEADER[1:]) + "\n")
+    with pytest.raises(ValueError, match="date"):
+        read_landed_bookings(spark, folder)
