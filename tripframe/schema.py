@@ -124,29 +124,30 @@ WEEKDAY_LABELS = ["Seg", "Ter", "Qua", "Qui", "Sex", "Sáb", "Dom"]
 ROUTE_LABEL_WIDTH = 10
 ROUTE_ARROW = " → "
 
+SILVER_SCHEMA_DESCRIPTION = "Typed tables that reports read; rebuilt from landed exports"
 SILVER_TABLE_DESCRIPTION = (
-    "Ride bookings after cleaning: typed, validated and ready for analysis"
+    "One row per landed booking line that found a driver; unreadable values are NULL"
 )
 
-# Plain-language meaning of every column of the typed trips table.
+# What each column of the typed trips table holds: unit, values, and what NULL says.
 SILVER_COLUMN_DESCRIPTIONS = {
-    "id": "Unique trip identifier generated when the row is loaded",
-    "date": "Date the ride was requested",
-    "time": "Time of day the ride was requested, as HH:mm:ss",
-    "booking_status": "Final status of the booking",
-    "customer_id": "Anonymised identifier of the rider",
-    "vehicle_type": "Category of vehicle requested",
-    "pickup_location": "Place where the rider is picked up",
-    "drop_location": "Place where the rider is dropped off",
-    "driver_time_accept": "Seconds until a driver accepted the ride",
-    "passenger_time_boarding": "Seconds until the rider boarded",
-    "canceled_by_customer": "Reason the rider gave for cancelling",
-    "canceled_by_driver": "Reason the driver gave for cancelling",
-    "incomplete_rides": "Whether the ride started but was not completed",
-    "incomplete_rides_reason": "Reason the ride was not completed",
-    "booking_value": "Fare charged for the ride",
-    "payment_method": "Payment method used",
-    "ride_distance": "Estimated distance of the ride",
-    "driver_ratings": "Historical average rating of the driver",
-    "customer_rating": "Historical average rating of the rider",
+    "id": "Load order: whole numbers from 1 up, larger in later loads; never NULL",
+    "date": "Local calendar day of the request; NULL where the export had no valid day",
+    "time": "Local clock time of the request, HH:mm:ss text; NULL where unreadable",
+    "booking_status": "Outcome: Success, Incomplete, or cancelled by either side, as exported",
+    "customer_id": "Rider's key, CUS- and ten digits; business accounts share one key",
+    "vehicle_type": "Auto, Bike, eBike, Mini, Sedan, SUV or XL, in the export's spelling",
+    "pickup_location": "Starting place in the export's spelling; names may vary in case and accents",
+    "drop_location": "Destination in the export's spelling; names may vary in case and accents",
+    "driver_time_accept": "Whole seconds from request to acceptance; NULL if no ride began",
+    "passenger_time_boarding": "Whole seconds from request to boarding; NULL if no ride began",
+    "canceled_by_customer": "Free-text cause when the rider called off; NULL for all other outcomes",
+    "canceled_by_driver": "Free-text cause when the driver called off; NULL for all other outcomes",
+    "incomplete_rides": "True for a ride broken off on the way, false for one that arrived, else NULL",
+    "incomplete_rides_reason": "Free-text cause of a ride broken off on the way; NULL otherwise",
+    "booking_value": "Amount in local currency with two decimals; NULL if none or unreadable",
+    "payment_method": "Cash, UPI, card or wallet; NULL or empty unless the ride succeeded",
+    "ride_distance": "Whole distance units travelled; 0 when no ride began",
+    "driver_ratings": "Stars from 3 to 5 for the driver; NULL unless the ride succeeded",
+    "customer_rating": "Stars from 3 to 5 for the rider; NULL unless the ride succeeded",
 }

@@ -1,10 +1,11 @@
 """The typed trips table in the Spark catalog: create, replace, append,
 describe and rewrite.
 
-The table is a Parquet table whose files live in the shared checkpoint
-folder. Rows are clustered by request date, status and vehicle type inside
-each file, so a lookup on those columns skips most row groups through the
-Parquet min/max statistics while the table keeps its 19 columns in order.
+A new table's files live in the session's warehouse; an existing table keeps
+the location that the catalog names, whichever application made it. Each write
+deals rows to files by request date and sorts them by date, status and vehicle
+type, so a lookup by date opens few files while the table keeps its 19 columns
+in order.
 Column descriptions travel in the schema metadata of every write, so they
 survive each rewrite of the table.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from tripframe import schema as S
 from tripframe.operators import cleaning as C
 from tripframe.operators import quality as Q
-from tripframe.sources.storage import materialize, shared_dir
+from tripframe.sources.storage import materialize
 
 CLUSTER_COLUMNS = ["date", "booking_status", "vehicle_type"]
 
@@ -33,10 +34,13 @@ DICTIONARY_SCHEMA = T.StructType(
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Folder of a catalog table under the shared checkpoint folder, one per
-    application so concurrent applications never share files."""
-    app = spark.sparkContext.applicationId
-    return f"{shared_dir(spark)}/tripframe/warehouse/{app}/{name.replace('.', '/')}"
+    """Folder of a catalog table: where it is, or where a new one goes."""
+    if spark.catalog.tableExists(name):
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+        return details.where("col_name = 'Location'").first()["data_type"]
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    database, _, table = name.rpartition(".")
+    return f"{warehouse}/{database or 'default'}.db/{table}"
 
 
 def describe_columns(
@@ -56,11 +60,18 @@ def describe_columns(
 def _ensure_database(spark: SparkSession, name: str) -> None:
     if "." in name:
         db = name.split(".", 1)[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{db}` COMMENT '{S.SILVER_SCHEMA_DESCRIPTION}'"
+        )
 
 
-def _clustered(df: DataFrame) -> DataFrame:
-    return df.sortWithinPartitions(*CLUSTER_COLUMNS)
+def spread_by_date(df: DataFrame, files: int | None = None) -> DataFrame:
+    """Rows dealt to files by date; the id spreads a busy day over several.
+
+    Spark sizes the files unless their number is given."""
+    by = [files] if files else []
+    ranged = df.repartitionByRange(*by, "date", "id")
+    return ranged.sortWithinPartitions(*CLUSTER_COLUMNS)
 
 
 def write_trips_table(
@@ -68,12 +79,13 @@ def write_trips_table(
     name: str,
     mode: str = "overwrite",
     description: str = S.SILVER_TABLE_DESCRIPTION,
+    files: int | None = None,
 ) -> DataFrame:
     """Create the table (and its database) if absent, then replace or append
     its rows; attach the table and column descriptions; return the table."""
     spark = df.sparkSession
     _ensure_database(spark, name)
-    rows = _clustered(describe_columns(df.select(*S.SILVER_COLUMNS)))
+    rows = spread_by_date(describe_columns(df.select(*S.SILVER_COLUMNS)), files)
     (
         rows.write.mode(mode)
         .format("parquet")
