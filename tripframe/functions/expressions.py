@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 from tripframe import schema as S
 
+# Patterns end in \z, since $ would also allow a trailing line break.
+
 # A number written as text: optional sign, digits with an optional decimal
 # point (or a leading point), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole number written as text, optional sign.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 # A calendar date written yyyy-MM-dd.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A time of day written H:mm or H:mm:ss (one or two hour digits).
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
 # A request moment written yyyy-MM-dd HH:mm:ss, with a space or T between.
-MOMENT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})$"
+MOMENT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:
