@@ -12,12 +12,10 @@ from tripframe.functions import expressions as X
 from tripframe.operators import models as M
 from tripframe.plans import queries as Q
 
-from conftest import data_root
-
 
 @pytest.fixture(scope="module")
 def mid_dir() -> str:
-    return os.path.join(data_root(), "sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 def _labels(raw):

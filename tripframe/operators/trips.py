@@ -269,8 +269,9 @@ def rebooking_after_cancel(
     moment (ties by smaller id). Only a next booking inside the limit
     matters, so trips are grouped by (rider, time bucket) with buckets at
     least as long as the limit; each trip is also copied into the previous
-    bucket as a candidate. A range window over each group then finds the
-    first later trip. A busy rider's trips are spread over many buckets
+    bucket as a candidate. Only the first trip of each second can be a next one,
+    so a group shrinks to one row per second, and the row after it is the next
+    trip. A busy rider's trips are spread over many buckets
     rather than sorted in one task, and no pairs are formed.
     """
     if bucket_minutes < within_minutes:
@@ -293,22 +294,19 @@ def rebooking_after_cancel(
     cancelled = F.col("booking_status").isin(S.STATUS_CANCELED_BY_CUSTOMER, S.STATUS_CANCELED_BY_DRIVER)
     own = base.withColumn("__anchor", cancelled)
     carried = base.withColumn("__bucket", F.col("__bucket") - 1).withColumn("__anchor", F.lit(False))
-    w = (
-        Window.partitionBy("customer_id", "__bucket")
-        .orderBy("__sec")
-        .rangeBetween(1, within_minutes * 60)
-    )
     candidate = F.struct(
         F.col("__sec").alias("sec"),
         F.col("id").alias("id"),
         F.col("booked_at").alias("at"),
         F.col("booking_status").alias("status"),
     )
-    found = (
-        own.unionByName(carried)
-        .withColumn("__next", F.min(candidate).over(w))
-        .where(F.col("__anchor") & F.col("__next").isNotNull())
+    keys = ["customer_id", "__bucket", "__sec"]
+    seconds = own.unionByName(carried).groupBy(*keys).agg(F.min(candidate).alias("__first"))
+    later = Window.partitionBy("customer_id", "__bucket").orderBy("__sec")
+    following = seconds.withColumn("__next", F.lead("__first").over(later)).where(
+        F.col("__next.sec") - F.col("__sec") <= within_minutes * 60
     )
+    found = own.where("__anchor").join(following.drop("__first"), keys)
     return found.select(
         "id",
         "customer_id",
@@ -318,3 +316,42 @@ def rebooking_after_cancel(
         F.col("__next.status").alias("next_status"),
         ((F.col("__next.sec") - F.col("__sec")) / F.lit(60.0)).alias("minutes_between"),
     )
+
+
+def rider_churn_by_month(trips: DataFrame) -> DataFrame:
+    """Riders active in a month, and those of them absent in the next.
+
+    A rider counts under every vehicle type used in the month, and is absent
+    without a trip of any type in the next one. The last month is left out, as
+    its next is unknown; trips without a date or a rider are too.
+    """
+    active = (
+        trips.where("date IS NOT NULL AND customer_id IS NOT NULL")
+        .select(F.trunc("date", "month").alias("month"), "vehicle_type", "customer_id")
+        .distinct()
+    )
+    months = active.groupBy("customer_id", "month").agg(
+        F.collect_set("vehicle_type").alias("t"),
+        F.max(F.col("vehicle_type").isNull()).alias("untyped"),
+    )
+    rider = Window.partitionBy("customer_id").orderBy("month")
+    types = F.when(F.col("untyped"), F.concat("t", F.array(F.lit(None)))).otherwise(F.col("t"))
+    stayed = F.lead("month").over(rider) == F.add_months("month", 1)
+    riders = months.withColumn("churned", ~F.coalesce(stayed, F.lit(False)))
+    last = active.agg(F.max("month").alias("last"))
+    return (
+        riders.select("month", "churned", F.explode(types).alias("vehicle_type"))
+        .groupBy("month", "vehicle_type")
+        .agg(
+            F.count(F.lit(1)).alias("active_riders"),
+            F.count_if("churned").alias("churned_riders"),
+        )
+        .join(F.broadcast(last), F.col("month") < F.col("last"))  # one row
+        .select(
+            "month",
+            "vehicle_type",
+            "active_riders",
+            "churned_riders",
+            (F.col("churned_riders") / F.col("active_riders") * 100).alias("churn_pct"),
+        )
+    )

@@ -327,6 +327,11 @@ def rebooking_after_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.rebooking_after_cancel(_trips(spark, data_dir))
 
 
+def rider_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riders active in one month and absent in the next, by vehicle type."""
+    return TR.rider_churn_by_month(_trips(spark, data_dir))
+
+
 def daily_ride_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bookings, outcomes, revenue and mean distance."""
     return TR.daily_ride_kpis(_trips(spark, data_dir))
