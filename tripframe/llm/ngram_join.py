@@ -35,6 +35,9 @@ LETTER = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 PLACE = _random.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
 
+#: Bits of a set's sketch: each says whether an odd number of members fall on it.
+SKETCH = 2048
+
 
 def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.full(n, base, np.uint64)) * np.uint64(pow(base, -1, 1 << 64))
@@ -99,18 +102,20 @@ def common_shingles(df: DataFrame, text: str, size: int) -> np.ndarray:
 
 
 def with_sets(df: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Per row: key, set size ``n``, two hashes of the set, and its prefix."""
+    """Per row: key, set size ``n``, two hashes of the set, its sketch and prefix."""
     common = common_shingles(df, text, size)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, one, two, prefixes = [], [], [], []
+            n, one, two, sketches, prefixes = [], [], [], [], []
             for texts in runs(batch.column(1)):
                 for value in texts:
                     found = shingles(value, size)
                     n.append(len(found))
                     one.append(int(found.sum()))
                     two.append(int(mixed(found).sum()))
+                    odd = np.bincount((found % SKETCH).astype(np.int64), minlength=SKETCH) % 2
+                    sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                     keep = len(found) - -(-percent * len(found) // 100) + 1 if n[-1] else 0
                     late = np.isin(found, common)
                     order = np.concatenate([found[~late], found[late]])
@@ -121,17 +126,40 @@ def with_sets(df: DataFrame, key: str, text: str, size: int, percent: int) -> Da
                     pa.array(n, pa.int64()),
                     pa.array(np.array(one, np.uint64).view(np.int64)),
                     pa.array(np.array(two, np.uint64).view(np.int64)),
+                    pa.array(sketches, pa.list_(pa.int64())),
                     pa.array(prefixes, pa.list_(pa.int64())),
                 ],
-                ["id", "n", "one", "two", "prefix"],
+                ["id", "n", "one", "two", "sketch", "prefix"],
             )
 
     return df.select(F.col(key).cast("long").alias("id"), text).mapInArrow(
-        rows, "id long, n long, one long, two long, prefix array<long>"
+        rows,
+        "id long, n long, one long, two long, sketch array<long>, prefix array<long>",
     )
 
 
-def verified(pairs: DataFrame, df: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs whose sizes and sketches do not rule them out.
+
+    Two sketches differ in no more bits than the sets do in members, and sets that
+    are similar enough differ in few."""
+    x, y = (
+        sets.select(
+            F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("sketch").alias(f"s_{end}")
+        )
+        for end in "ab"
+    )
+    apart = F.expr(
+        "aggregate(zip_with(s_a, s_b, (x, y) -> bit_count(x ^ y)), 0, (total, n) -> total + n)"
+    )
+    near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    few = (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.distinct().join(x, "a").join(y, "b").where(near & few).select("a", "b")
+
+
+def verified(
+    pairs: DataFrame, df: DataFrame, key: str, text: str, size: int, percent: int
+) -> DataFrame:
     """The pairs (a, b) of keys whose shingle sets are similar enough."""
 
     @F.arrow_udf("binary")
@@ -147,7 +175,7 @@ def verified(pairs: DataFrame, df: DataFrame, key: str, text: str, size: int, pe
             found.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(found, pa.bool_())
 
-    pairs = materialize(pairs.distinct())
+    pairs = materialize(pairs)
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = materialize(
         df.select(F.col(key).cast("long").alias("id"), text)
@@ -196,7 +224,7 @@ def near_duplicates(
         .select(F.least("group", "before").alias("a"), F.greatest("group", "before").alias("b"))
         .union(members.where("id != group").select("group", "id"))
     )
-    links = verified(first, df, key, text, size, percent)
+    links = verified(possible(first, sets, percent), df, key, text, size, percent)
     known = materialize(
         members.join(connected(links), "id", "left").withColumn(
             "component", F.coalesce("component", "id")
@@ -224,7 +252,9 @@ def near_duplicates(
     two = known.select(F.col("group").alias("h"), F.col("id").alias("b"), F.col("component").alias("d"))
     rest = pairs.join(one, "g").join(two, "h").where("c != d")
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = links.union(verified(rest, df, key, text, size, percent))
+    links = links.union(
+        verified(possible(rest, sets, percent), df, key, text, size, percent)
+    )
     found = sets.select("id", *alike).join(classes, alike, "left")
     components = connected(links).withColumnRenamed("id", "class")
     return found.join(components, "class", "left").select(
