@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripframe import schema as S
 from tripframe.sources import bookings as B
+from tripframe.streaming import landing as L
 
 
 def _lines(spark, rows):
@@ -36,7 +37,7 @@ def test_merge_keeps_latest_and_is_idempotent(spark):
         [("hot", "Success", "a", m) for m in range(200)]
         + [("b1", "Success", "a", 0), ("b2", "Incomplete", "a", 1)],
     )
-    B.create_keyed_bookings(base, path, buckets=4)
+    B.create_keyed_bookings(base, path)
     fixes = _lines(spark, [("b1", "Canceled by Driver", "b", 5), ("b3", "Success", "b", 6), ("hot", "Old", "z", 10)])
     B.merge_bookings(spark, path, fixes)
     first = sorted(map(tuple, B.read_keyed_bookings(spark, path).collect()), key=repr)
@@ -56,3 +57,32 @@ def test_earliest_keeps_first_arrival(spark):
     B.merge_bookings(spark, path, _lines(spark, [("x", "Later", "c", 20)]), keep="earliest")
     [row] = B.read_keyed_bookings(spark, path).where(F.col("booking_id") == "x").collect()
     assert row["booking_status"] == "First"
+
+
+def test_a_merge_that_stops_halfway_changes_nothing(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "table")
+    B.create_keyed_bookings(_lines(spark, [("x", "First", "a", 1), ("y", "Kept", "a", 2)]), path)
+    before = sorted(map(tuple, B.read_keyed_bookings(spark, path).collect()), key=repr)
+    stopped = os.path.join(path, "00000002-none")
+    _lines(spark, [("x", "Half", "b", 9)]).write.parquet(stopped)
+    os.rename(os.path.join(stopped, "_SUCCESS"), os.path.join(stopped, "_STOPPED"))
+    assert sorted(map(tuple, B.read_keyed_bookings(spark, path).collect()), key=repr) == before
+    B.merge_bookings(spark, path, _lines(spark, [("x", "Second", "b", 9)]))
+    rows = {r["booking_id"]: r["booking_status"] for r in B.read_keyed_bookings(spark, path).collect()}
+    assert rows == {"x": "Second", "y": "Kept"}
+
+
+def test_a_stream_merges_files_landed_between_runs(spark):
+    root = tempfile.mkdtemp(prefix="keyed-stream-")
+    landed, table = f"{root}/landed", f"{root}/table"
+    for run, rows in enumerate(
+        [[("x", "First", "a", 1), ("y", "Only", "a", 2)], [("x", "Second", "b", 9), ("z", "New", "b", 9)], []]
+    ):
+        if rows:
+            _lines(spark, rows).coalesce(1).write.mode("append").parquet(landed)
+        stream = spark.readStream.schema(S.RAW_SCHEMA).parquet(landed)
+        L.merge_into_keyed(stream, table, f"{root}/checkpoint")
+        found = {r["booking_id"]: r["booking_status"] for r in B.read_keyed_bookings(spark, table).collect()}
+        expected = {"x": "Second", "y": "Only", "z": "New"} if run else {"x": "First", "y": "Only"}
+        assert found == expected
+    assert B.merged_batch(spark, table) == 1

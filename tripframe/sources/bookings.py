@@ -1,98 +1,78 @@
-"""A table of raw bookings keyed by booking id, merged in place.
-
-The table holds one version per booking id in Parquet files partitioned by
-a hash bucket of the id. A merge of new versions (later corrections, or
-repeated arrivals) reads only the buckets the new rows touch, reduces each
-booking to the version it keeps, and rewrites just those buckets with a
-dynamic partition overwrite: matching bookings are updated, new bookings
-inserted, and every other bucket is left alone. Merging the same rows again
-changes nothing, so a replayed batch is harmless.
+"""A table of raw bookings that keeps one version per booking id.
+
+Every merge of new versions (later corrections, or repeated arrivals) writes the
+whole result to a folder of its own and leaves the one before it alone: one
+shuffle by booking id, one write, and as many files as the table's size asks for.
+Readers take the newest folder whose write has finished, so a merge that stops
+halfway changes nothing, and merging the same rows again changes nothing either.
+Older folders stay until someone removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripframe import schema as S
 from tripframe.operators.quality import latest_versions
-from tripframe.sources.storage import materialize
-
-BUCKET = "booking_bucket"
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(key: str = "booking_id", buckets: int = DEFAULT_BUCKETS):
-    """Hash bucket of the booking id, 0 to ``buckets - 1``."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _write(rows: DataFrame, path: str) -> None:
-    """Overwrite the buckets present in ``rows``. Rows are first gathered by
-    bucket, so each bucket is written by one task as one file, however many
-    tasks produced it; a bucket holds distinct bookings only, so its size is
-    about the table's divided by the bucket count."""
-    (
-        rows.repartition(F.col(BUCKET))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def _bucket_spec_path(path: str) -> str:
-    # Spark's file readers skip names starting with "_", so the spec never
-    # shows up as table rows.
-    return f"{path}/_bucket_spec"
 
-
-def _stored_buckets(spark: SparkSession, path: str) -> int | None:
-    try:
-        return int(spark.read.parquet(_bucket_spec_path(path)).first()[0])
-    except AnalysisException:
-        return None
-
-
-def _store_buckets(spark: SparkSession, path: str, buckets: int) -> None:
-    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(
-        _bucket_spec_path(path)
-    )
-
-
-def _default_buckets(rows: DataFrame) -> int:
-    """One bucket per input partition, at least :data:`DEFAULT_BUCKETS`, so a
-    bucket holds about one input split of bookings."""
-    return max(DEFAULT_BUCKETS, rows.rdd.getNumPartitions())
+#: Folder of a finished merge: its number, and the last stream batch it holds.
+VERSION = re.compile(r"^(\d{8})-(\d+|none)$")
+
+
+def finished_folders(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Folders under ``path`` by full name, and whether Spark finished each."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return {}
+    return {
+        entry.getPath().toString(): files.exists(hadoop.Path(entry.getPath(), "_SUCCESS"))
+        for entry in files.listStatus(root)
+        if entry.isDirectory()
+    }
+
+
+def _newest(spark: SparkSession, path: str) -> tuple[int, int, str | None]:
+    """The greatest number in use, and of the newest finished version the last
+    stream batch (-1 for none) and the folder."""
+    used, newest = 0, (0, -1, None)
+    for folder, finished in finished_folders(spark, path).items():
+        if name := VERSION.match(folder.rpartition("/")[2]):
+            used = max(used, int(name[1]))
+            if finished:
+                batch = -1 if name[2] == "none" else int(name[2])
+                newest = max(newest, (int(name[1]), batch, folder))
+    return used, *newest[1:]
+
+
+def _write(rows: DataFrame, path: str, number: int, batch: int, keep: str) -> None:
+    reduced = latest_versions(rows.select(*S.RAW_COLUMNS), keep=keep)
+    reduced.write.parquet(f"{path}/{number:08d}-{batch if batch >= 0 else 'none'}")
 
 
-def create_keyed_bookings(
-    rows: DataFrame, path: str, keep: str = "latest", buckets: int | None = None
-) -> DataFrame:
-    """Write ``rows`` reduced to one version per booking id as a new keyed
-    table at ``path``; ``keep`` picks the latest or earliest arrival. The
-    bucket count (by default sized from the input) is stored with the table
-    so later merges hash the same way."""
+def create_keyed_bookings(rows: DataFrame, path: str, keep: str = "latest") -> DataFrame:
+    """Write ``rows`` reduced to one version per booking id as the table at
+    ``path``; ``keep`` picks the latest or earliest arrival."""
     spark = rows.sparkSession
-    buckets = buckets or _default_buckets(rows)
-    reduced = latest_versions(rows.select(*S.RAW_COLUMNS), keep=keep)
-    _write(reduced.withColumn(BUCKET, bucket_of(buckets=buckets)), path)
-    _store_buckets(spark, path, buckets)
+    number, _, _ = _newest(spark, path)
+    _write(rows, path, number + 1, -1, keep)
     return read_keyed_bookings(spark, path)
 
 
 def read_keyed_bookings(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed table's 23 raw columns."""
-    return spark.read.parquet(path).select(*S.RAW_COLUMNS)
+    """The table's 23 raw columns; no rows before the first merge."""
+    _, _, folder = _newest(spark, path)
+    if folder is None:
+        return spark.createDataFrame([], S.RAW_SCHEMA)
+    return spark.read.parquet(folder).select(*S.RAW_COLUMNS)
 
 
-def _existing(spark: SparkSession, path: str, touched: list[int]) -> DataFrame | None:
-    try:
-        current = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return current.where(F.col(BUCKET).isin(touched)).select(*S.RAW_COLUMNS, BUCKET)
+def merged_batch(spark: SparkSession, path: str) -> int:
+    """The last stream batch that the table holds, -1 for none."""
+    return _newest(spark, path)[1]
 
 
 def merge_bookings(
@@ -100,26 +80,12 @@ def merge_bookings(
     path: str,
     updates: DataFrame,
     keep: str = "latest",
-    buckets: int | None = None,
+    batch: int | None = None,
 ) -> None:
-    """Merge ``updates`` into the keyed table at ``path`` (created if absent).
+    """Merge ``updates`` into the table at ``path``, created if absent.
 
-    The table's stored bucket count wins over ``buckets``. Only the touched
-    buckets are read and rewritten; their number is at most the bucket
-    count, which bounds the list brought to the driver. The reduced rows
-    are written out before the overwrite, so the write never reads the
-    files it replaces.
+    ``batch`` names the last stream batch among the updates. One writer at a time.
     """
-    stored = _stored_buckets(spark, path)
-    exists = stored is not None or _existing(spark, path, []) is not None
-    count = stored or buckets or (DEFAULT_BUCKETS if exists else _default_buckets(updates))
-    incoming = updates.select(*S.RAW_COLUMNS).withColumn(BUCKET, bucket_of(buckets=count))
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = _existing(spark, path, touched)
-    combined = incoming if current is None else current.unionByName(incoming)
-    reduced = latest_versions(combined, keep=keep)
-    _write(materialize(reduced), path)
-    if not stored:
-        _store_buckets(spark, path, count)
+    number, before, _ = _newest(spark, path)
+    rows = read_keyed_bookings(spark, path).unionByName(updates.select(*S.RAW_COLUMNS))
+    _write(rows, path, number + 1, before if batch is None else batch, keep)

@@ -14,6 +14,8 @@ so far, in bounded batches, and stop.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -169,17 +171,34 @@ def read_hourly_windows(spark: SparkSession, path: str) -> DataFrame:
 def merge_into_keyed(
     stream: DataFrame, table_path: str, checkpoint: str, keep: str = "latest"
 ) -> StreamingQuery:
-    """Merge each micro-batch into the keyed bookings table: ``latest``
+    """Merge all new rows of a stream into the keyed bookings table: ``latest``
     keeps each booking's newest version (corrections), ``earliest`` its first
-    arrival (de-duplication). The merge is idempotent, so a batch replayed
-    after a restart changes nothing."""
+    arrival (de-duplication).
+
+    Micro-batches are set down in folders of their own, and the table is merged
+    once at the end of the run, with all batches that it does not hold yet. A run
+    that stops anywhere loses nothing: the next one finds those folders, and a
+    batch that was written twice merges to the same rows.
+    """
+    spark, folder = stream.sparkSession, f"{table_path}-batches"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        B.merge_bookings(batch.sparkSession, table_path, batch, keep=keep)
+        batch.write.parquet(f"{folder}/{batch_id}-{uuid.uuid4().hex}")
 
-    return run_to_end(
+    query = run_to_end(
         stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+    held = B.merged_batch(spark, table_path)
+    new = {
+        name: int(name.rpartition("/")[2].partition("-")[0])
+        for name, finished in B.finished_folders(spark, folder).items()
+        if finished
+    }
+    new = {name: batch for name, batch in new.items() if batch > held}
+    if new:
+        rows = spark.read.schema(stream.schema).parquet(*new)
+        B.merge_bookings(spark, table_path, rows, keep=keep, batch=max(new.values()))
+    return query
