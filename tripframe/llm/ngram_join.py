@@ -35,9 +35,6 @@ LETTER = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 PLACE = _random.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
 
-#: Bits of a set's sketch: each says whether an odd number of members fall on it.
-SKETCH = 2048
-
 
 def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.full(n, base, np.uint64)) * np.uint64(pow(base, -1, 1 << 64))
@@ -98,26 +95,26 @@ def common_shingles(df: DataFrame, text: str, size: int) -> np.ndarray:
         .select("h")
         .toArrow()
     )
-    return np.sort(most["h"].to_numpy().view(np.uint64))
+    # the last entry only keeps the array from being empty
+    return np.append(np.sort(most["h"].to_numpy().view(np.uint64)), np.uint64(0))
 
 
 def with_sets(df: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Per row: key, set size ``n``, two hashes of the set, its sketch and prefix."""
+    """Per row: key, set size ``n``, two hashes of the set, and its prefix."""
     common = common_shingles(df, text, size)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, one, two, sketches, prefixes = [], [], [], [], []
+            n, one, two, prefixes = [], [], [], []
             for texts in runs(batch.column(1)):
                 for value in texts:
                     found = shingles(value, size)
                     n.append(len(found))
                     one.append(int(found.sum()))
                     two.append(int(mixed(found).sum()))
-                    odd = np.bincount((found % SKETCH).astype(np.int64), minlength=SKETCH) % 2
-                    sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                     keep = len(found) - -(-percent * len(found) // 100) + 1 if n[-1] else 0
-                    late = np.isin(found, common)
+                    at = np.searchsorted(common[:-1], found)
+                    late = common[at] == found
                     order = np.concatenate([found[~late], found[late]])
                     prefixes.append(order[:keep].view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -126,35 +123,32 @@ def with_sets(df: DataFrame, key: str, text: str, size: int, percent: int) -> Da
                     pa.array(n, pa.int64()),
                     pa.array(np.array(one, np.uint64).view(np.int64)),
                     pa.array(np.array(two, np.uint64).view(np.int64)),
-                    pa.array(sketches, pa.list_(pa.int64())),
                     pa.array(prefixes, pa.list_(pa.int64())),
                 ],
-                ["id", "n", "one", "two", "sketch", "prefix"],
+                ["id", "n", "one", "two", "prefix"],
             )
 
     return df.select(F.col(key).cast("long").alias("id"), text).mapInArrow(
-        rows,
-        "id long, n long, one long, two long, sketch array<long>, prefix array<long>",
+        rows, "id long, n long, one long, two long, prefix array<long>"
     )
 
 
-def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs whose sizes and sketches do not rule them out.
+def promising(meetings: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups (g, h) that meet in enough prefix entries.
 
-    Two sketches differ in no more bits than the sets do in members, and sets that
-    are similar enough differ in few."""
-    x, y = (
-        sets.select(
-            F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("sketch").alias(f"s_{end}")
-        )
-        for end in "ab"
-    )
-    apart = F.expr(
-        "aggregate(zip_with(s_a, s_b, (x, y) -> bit_count(x ^ y)), 0, (total, n) -> total + n)"
+    ``meetings`` has a row for each shared entry, with the sizes ``n_g`` and
+    ``n_h``. Members beyond the prefixes can add no more to the overlap than the
+    larger rest, so what similar sets still lack must be shared within them.
+    """
+    needed = F.ceil(percent * (F.col("n_g") + F.col("n_h")) / (100 + percent))
+    rest = F.ceil(percent * F.greatest("n_g", "n_h") / 100) - 1
+    return (
+        meetings.where(100 * F.least("n_g", "n_h") >= percent * F.greatest("n_g", "n_h"))
+        .groupBy("g", "h", "n_g", "n_h")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .where(F.col("shared") >= needed - rest)
+        .select("g", "h")
     )
-    near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    few = (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
-    return pairs.distinct().join(x, "a").join(y, "b").where(near & few).select("a", "b")
 
 
 def verified(
@@ -175,7 +169,7 @@ def verified(
             found.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(found, pa.bool_())
 
-    pairs = materialize(pairs)
+    pairs = materialize(pairs.distinct())
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = materialize(
         df.select(F.col(key).cast("long").alias("id"), text)
@@ -215,16 +209,21 @@ def near_duplicates(
     )
     along = Window.partitionBy("entry").orderBy("n", "group")
     chained = entries.select(
-        "*", F.lag("group").over(along).alias("before"), F.lead("group").over(along).alias("after")
+        "*",
+        F.lag("group").over(along).alias("before"),
+        F.lag("n").over(along).alias("n_before"),
+        F.lead("group").over(along).alias("after"),
     )
     entries = materialize(chained.where("before IS NOT NULL OR after IS NOT NULL"))
 
-    first = (
-        entries.where("before IS NOT NULL")
-        .select(F.least("group", "before").alias("a"), F.greatest("group", "before").alias("b"))
-        .union(members.where("id != group").select("group", "id"))
+    chain = entries.where("before IS NOT NULL").selectExpr(
+        "least(group, before) AS g",
+        "greatest(group, before) AS h",
+        "if(group < before, n, n_before) AS n_g",
+        "if(group < before, n_before, n) AS n_h",
     )
-    links = verified(possible(first, sets, percent), df, key, text, size, percent)
+    first = promising(chain, percent).union(members.where("id != group").select("group", "id"))
+    links = verified(first.toDF("a", "b"), df, key, text, size, percent)
     known = materialize(
         members.join(connected(links), "id", "left").withColumn(
             "component", F.coalesce("component", "id")
@@ -236,25 +235,16 @@ def near_duplicates(
     ends = entries.select("entry", "n", "group").join(spans, "group")
     x, y = ends.alias("x"), ends.alias("y")
     apart = "NOT (x.low = x.high AND y.low = y.high AND x.low = y.low)"
-    pairs = (
-        x.join(
-            y,
-            F.expr(
-                f"x.entry = y.entry AND x.group < y.group AND {apart}"
-                f" AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
-            ),
-        )
-        .select(F.col("x.group").alias("g"), F.col("y.group").alias("h"))
-        .distinct()
-        .union(spans.where("low != high").select(F.col("group").alias("g"), F.col("group")))
+    meetings = x.join(y, F.expr(f"x.entry = y.entry AND x.group < y.group AND {apart}")).selectExpr(
+        "x.group AS g", "y.group AS h", "x.n AS n_g", "y.n AS n_h"
     )
+    inside = spans.where("low != high").select(F.col("group").alias("g"), F.col("group"))
+    pairs = promising(meetings, percent).union(inside)
     one = known.select(F.col("group").alias("g"), F.col("id").alias("a"), F.col("component").alias("c"))
     two = known.select(F.col("group").alias("h"), F.col("id").alias("b"), F.col("component").alias("d"))
     rest = pairs.join(one, "g").join(two, "h").where("c != d")
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = links.union(
-        verified(possible(rest, sets, percent), df, key, text, size, percent)
-    )
+    links = links.union(verified(rest, df, key, text, size, percent))
     found = sets.select("id", *alike).join(classes, alike, "left")
     components = connected(links).withColumnRenamed("id", "class")
     return found.join(components, "class", "left").select(
