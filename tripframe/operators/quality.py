@@ -22,9 +22,10 @@ def booking_id_repeats(raw: DataFrame) -> DataFrame:
 
     Lines are first collapsed per (booking id, version, file), which merges
     exact copies map-side, so a booking id repeated in a large share of all
-    lines is mostly pre-aggregated before any shuffle on the id.
+    lines is mostly pre-aggregated before any shuffle on the id. A digest
+    stands for the 21 fields, so that they need not be shuffled.
     """
-    version = F.struct(*[F.col(c) for c in S.RAW_CSV_FIELDS])
+    version = F.sha2(F.to_json(F.struct(*[F.col(c) for c in S.RAW_CSV_FIELDS])), 256)
     collapsed = raw.groupBy("booking_id", version.alias("__version"), "source_file").agg(
         F.count(F.lit(1)).alias("__n"),
         F.min("received_at").alias("__first"),
@@ -179,8 +180,9 @@ def cast_failure_profile(raw: DataFrame) -> DataFrame:
     rejects and how many distinct texts are rejected. All eight columns are
     listed, with zeros where nothing was checked.
 
-    Values are first counted per (column, text, failed) so the distinct
-    count is an ordinary second-level aggregation spread over the texts.
+    Rejected values are first counted per column and text, so the distinct
+    count is an ordinary second-level aggregation spread over the texts; good
+    values share one group per column, and their texts are not shuffled.
     """
     kept = kept_bookings(raw)
     checks = F.array(
@@ -196,6 +198,7 @@ def cast_failure_profile(raw: DataFrame) -> DataFrame:
     per_text = (
         kept.select(F.inline(checks))
         .where(F.col("value").isNotNull())
+        .withColumn("value", F.when(F.col("failed"), F.col("value")))
         .groupBy("column_name", "value", "failed")
         .agg(F.count(F.lit(1)).alias("__n"))
     )
