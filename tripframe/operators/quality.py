@@ -97,13 +97,15 @@ def canonical_route_counts(trips: DataFrame) -> DataFrame:
     """Successful rides per directed route after mapping both places to their
     canonical spellings, so variants of one place count together.
 
-    The spelling map has one row per distinct spelling; it is joined on the
-    exact text, and adaptive execution broadcasts it when its measured size
+    Rides are counted per exact route first. The spelling map has one row per
+    distinct spelling; it is joined to those counts on the exact text, and adaptive execution broadcasts it when its measured size
     is small and splits a skewed place's partition otherwise. A NULL place
     stays NULL.
     """
-    ok = trips.where(F.col("booking_status") == F.lit(S.STATUS_SUCCESS)).select(
-        "pickup_location", "drop_location"
+    routes = (
+        trips.where(F.col("booking_status") == F.lit(S.STATUS_SUCCESS))
+        .groupBy("pickup_location", "drop_location")
+        .agg(F.count(F.lit(1)).alias("rides"))
     )
     names = canonical_place_names(trips).select("spelling", "canonical_name")
     pick = names.select(
@@ -113,10 +115,10 @@ def canonical_route_counts(trips: DataFrame) -> DataFrame:
         F.col("spelling").alias("drop_location"), F.col("canonical_name").alias("drop_name")
     )
     return (
-        ok.join(pick, "pickup_location", "left")
+        routes.join(pick, "pickup_location", "left")
         .join(drop, "drop_location", "left")
         .groupBy("pickup_name", "drop_name")
-        .agg(F.count(F.lit(1)).alias("rides"))
+        .agg(F.sum("rides").alias("rides"))
         .withColumnsRenamed({"pickup_name": "pickup_location", "drop_name": "drop_location"})
     )
 
