@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripframe.llm.host_rules import words_of
 
-#: Runs of words sampled from a text, and pairs drawn from the sample.
+#: Runs of words sampled from a text (64 at most), and pairs drawn from the sample.
 SAMPLE, PAIRS = 48, 24
 
 #: Run hashes with their places. The n-th repeat of a run hashes anew.
@@ -36,14 +36,18 @@ CASE WHEN size(__numbered) <= {6 * SAMPLE} THEN __numbered
   ELSE filter(__numbered, e -> e.v < -9.223372036854775807E18D
     + 1.8446744073709551615E19D * {4 * SAMPLE} / size(__numbered)) END"""
 
-#: The two minimal runs of the sample under hash function f, in text order.
+#: The two minimal runs of the sample under hash function f, in text order. The
+#: low six bits of a hash make room for the run's place in the sample.
 DRAWN = f"""
 transform(sequence(1, {PAIRS}), f -> element_at(transform(
-  array(transform(__sample, e -> struct(xxhash64(e.v, f) AS o, e.i AS i, e.v AS v))),
-  t -> element_at(transform(array(array_min(t)), a -> element_at(transform(
-    array(array_min(filter(t, e -> e.o > a.o))),
-    b -> CASE WHEN b IS NULL THEN a.o
-      WHEN a.i < b.i THEN xxhash64(a.v, b.v, f) ELSE xxhash64(b.v, a.v, f) END), 1)), 1)), 1))"""
+  array(transform(__sample, (e, j) -> (xxhash64(e.v, f) & -64L) | j)),
+  t -> element_at(transform(array(array_min(t)), one -> element_at(transform(
+    array(struct(
+      __sample[int(one & 63)] AS a,
+      __sample[int(array_min(array_remove(t, one)) & 63)] AS b)),
+    p -> CASE WHEN p.b IS NULL THEN xxhash64(p.a.v, f)
+      WHEN p.a.i < p.b.i THEN xxhash64(p.a.v, p.b.v, f)
+      ELSE xxhash64(p.b.v, p.a.v, f) END), 1)), 1)), 1))"""
 
 
 def fingerprint(df: DataFrame, text: str = "text") -> DataFrame:
