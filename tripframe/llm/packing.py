@@ -30,7 +30,10 @@ from tripframe.llm.batches import read_bytes, runs
 from tripframe.sources.storage import materialize
 
 #: Words remembered per worker, and the longest one worth remembering.
-CACHE_WORDS, CACHE_BYTES = 1_000_000, 48
+CACHE_WORDS, CACHE_BYTES = 500_000, 48
+
+#: Words encoded together; the tokenizer's results take much more room than the ids.
+TOGETHER = 10_000
 
 PIECE = {
     "start": (pa.int64(), T.LongType()),
@@ -64,12 +67,14 @@ class WordEncoder:
         if len(self.known) >= CACHE_WORDS:
             self.known.clear()
         new = list({word for words in cut for word in words}.difference(self.known))
-        found = self.tokenizer.encode_batch_fast(
-            [word.decode() for word in new], add_special_tokens=False
-        )
-        self.known.update(
-            (word, array("I", x.ids).tobytes()) for word, x in zip(new, found, strict=True)
-        )
+        for start in range(0, len(new), TOGETHER):
+            part = new[start : start + TOGETHER]
+            found = self.tokenizer.encode_batch_fast(
+                [word.decode() for word in part], add_special_tokens=False
+            )
+            self.known.update(
+                (word, array("I", x.ids).tobytes()) for word, x in zip(part, found, strict=True)
+            )
         encoded = [b"".join(map(self.known.__getitem__, words)) for words in cut]
         for word in new:
             if len(word) > CACHE_BYTES:
