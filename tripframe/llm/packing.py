@@ -30,7 +30,7 @@ from tripframe.llm.batches import read_bytes, runs
 from tripframe.sources.storage import materialize
 
 #: Words remembered per worker, and the longest one worth remembering.
-CACHE_WORDS, CACHE_BYTES = 500_000, 48
+CACHE_WORDS, CACHE_BYTES = 200_000, 48
 
 #: Words encoded together; the tokenizer's results take much more room than the ids.
 TOGETHER = 10_000
