@@ -2,6 +2,8 @@
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from tripframe.llm import url_filters, warc
 from tripframe.sources.storage import fresh_location
 
@@ -21,10 +23,27 @@ def test_archives_give_back_every_page(spark):
         data = (html or "").encode()
         assert found[i]["payload_bytes"] == len(data)
         assert found[i]["digest"] == hashlib.sha1(data).hexdigest()
+        assert found[i]["payload"] == (html or "")
         assert found[i]["refers_to"] == ("8" if i in (1, 2) else None)
         assert found[i]["record_type"] == ("revisit" if i in (1, 2) else "response")
 
 
+def test_archives_tell_a_damaged_payload(spark):
+    folder = fresh_location(spark, "warc")
+    html = "a" * 2000
+    rows = [(1, "http://a.example.com", html), (2, "http://a.example.com", html), (3, "", "short")]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write(df.coalesce(1), folder)
+    # deliberately corrupted for the test: the header stays, the payload changes
+    damaged = fresh_location(spark, "warc")
+    lines = spark.read.text(folder, wholetext=True)
+    lines.select(F.replace("value", F.lit("aaaa"), F.lit("abba"))).write.option("lineSep", "\n").text(damaged)
+    found = {r["key"]: r for r in warc.read(spark, damaged).collect()}
+    wrong = html.replace("aaaa", "abba")
+    assert [found[k]["payload"] for k in "123"] == [wrong, wrong, "short"]
+    assert found["1"]["digest"] == found["2"]["digest"] == hashlib.sha1(wrong.encode()).hexdigest()
+
+
 def test_lists_hold_from_addition_to_removal(spark):
     entries = spark.createDataFrame(
         [

@@ -4,7 +4,8 @@ Records are found in parallel: wherever a file holds the magic first line of a
 record, a task notes a candidate and the offset at which the next record would
 follow. A payload may hold that line too, so a candidate counts only if a chain
 of records leads to it from the start of its file. Pointer jumping finds those in
-a number of rounds that grows with the logarithm of the records in a file.
+a number of rounds that grows with the logarithm of the records in a file. Only
+then are payloads that hold the line put together again.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ MAGIC, END = "WARC/1.1\r\n", "\r\n\r\n"
 #: Payloads shorter than this are always written in full.
 LEAST_SHARED = 1000
 
+#: The payload in the bytes that follow a record's magic line.
+PAYLOAD = f"substring(bytes, head + {len(END) + 1}, content)"
+
 
 def write(
     df: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html"
@@ -70,13 +74,18 @@ def field(name: str) -> Column:
     return F.when(found != "", found)
 
 
-def candidates(spark, folder: str) -> DataFrame:
-    """Every place where a record may begin, with the offset after it.
+def measured(df: DataFrame) -> DataFrame:
+    """Add the payload's length and digest, taken from the bytes themselves."""
+    payload = F.expr(PAYLOAD)
+    return df.withColumns(
+        {"payload_bytes": F.octet_length(payload).cast("long"), "digest": F.sha1(payload)}
+    )
 
-    The files are read split at the magic line. The pieces of a file, in order,
-    give the offsets: sums per split of the file, then within the split.
-    """
-    pieces = (
+
+def pieces(spark, folder: str) -> DataFrame:
+    """The files' bytes, split at the magic line, with the header fields of every
+    piece that may begin a record."""
+    return (
         spark.read.option("lineSep", MAGIC)
         .text(folder)
         .select(
@@ -84,43 +93,57 @@ def candidates(spark, folder: str) -> DataFrame:
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row"),
             F.octet_length("value").cast("long").alias("size"),
+            F.col("value").cast("binary").alias("bytes"),
             F.substring_index("value", END, 1).alias("header"),
         )
         .withColumn("header", F.when(F.col("header").startswith("WARC-Type: "), F.col("header")))
         .withColumns(
             {
-                "content": field("Content-Length").try_cast("long"),
+                "content": field("Content-Length").try_cast("int"),
                 "record_type": field("WARC-Type"),
                 "key": F.regexp_extract(field("WARC-Record-ID"), r"page:(.*)>", 1),
                 "refers_to": F.regexp_extract(field("WARC-Refers-To"), r"page:(.*)>", 1),
-                "digest": F.regexp_replace(field("WARC-Payload-Digest"), "^sha1:", ""),
-                "payload_bytes": field("X-Payload-Length").try_cast("long"),
                 "head": F.octet_length("header"),
             }
         )
         .drop("header")
+        .transform(measured)
     )
-    pieces = materialize(pieces)
+
+
+def places(found: DataFrame) -> DataFrame:
+    """Where each piece starts in its file and, if it may begin a record, the
+    offset after that record and whether the piece holds all of it.
+
+    The pieces of a file, in order, give the offsets: sums per split of the file,
+    then within the split.
+    """
     step = F.col("size") + len(MAGIC)
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
-        pieces.groupBy("file", "block")
+        found.groupBy("file", "block")
         .agg(F.sum(step).alias("bytes"))
         .select("file", "block", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("base"))
     )
     within = (
         Window.partitionBy("file", "block").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     )
+    length = F.col("head") + len(END) + F.col("content")
     return (
-        pieces.withColumn("at", F.coalesce(F.sum(step).over(within), F.lit(0)))
+        found.select("file", "block", "row", "size", length.alias("length"))
+        .withColumn("at", F.coalesce(F.sum(step).over(within), F.lit(0)))
         .join(blocks, ["file", "block"])
         # a piece begins behind its magic line; the first piece of a file is empty
         .withColumn("start", F.col("base") + F.col("at") - len(MAGIC))
-        .withColumn(
-            "next", F.col("start") + len(MAGIC) + F.col("head") + 2 * len(END) + F.col("content")
+        .where("start >= 0")
+        .select(
+            "file",
+            "block",
+            "row",
+            "start",
+            (F.col("start") + len(MAGIC) + F.col("length") + len(END)).alias("next"),
+            (F.col("length") <= F.col("size")).alias("complete"),
         )
-        .where("start >= 0 AND next IS NOT NULL")
-        .drop("block", "row", "size", "content", "head", "at", "base")
     )
 
 
@@ -146,13 +169,60 @@ def reachable(links: DataFrame) -> DataFrame:
     return found
 
 
+def put_together(found: DataFrame, placed: DataFrame, chain: DataFrame) -> DataFrame:
+    """Records whose payload holds the magic line, with the bytes of all pieces
+    from their own to the next record's."""
+    begins = placed.join(
+        chain.select("row", F.struct("start", "row", "complete").alias("own")), "row", "left"
+    )
+    # the last record begun in a split of the file reaches into the splits after it
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        begins.groupBy("file", "block")
+        .agg(F.max("own").alias("last"))
+        .select("file", "block", F.max("last").over(before).alias("earlier"))
+    )
+    within = Window.partitionBy("file", "block").orderBy("row")
+    parts = (
+        begins.withColumn("own", F.max("own").over(within))
+        .join(blocks, ["file", "block"])
+        .withColumn("own", F.coalesce("own", "earlier"))
+        .where("NOT own.complete")
+        .select("row", "start", F.col("own.row").alias("record"))
+    )
+    whole = (
+        parts.join(found.select("row", "bytes"), "row")
+        .groupBy(F.col("record").alias("row"))
+        .agg(
+            F.expr(
+                f"listagg(bytes, X'{MAGIC.encode().hex()}') WITHIN GROUP (ORDER BY start)"
+            ).alias("bytes")
+        )
+    )
+    return measured(found.drop("bytes").join(whole, "row"))
+
+
 def read(spark, folder: str) -> DataFrame:
     """The records of the WARC files in ``folder``, one row each: ``key``,
-    ``record_type``, ``payload_bytes`` and ``digest`` of the full payload, and
-    ``refers_to`` for revisits. An archive without records gives no rows."""
-    records = materialize(candidates(spark, folder))
-    return (
-        records.join(reachable(records), ["file", "start"], "left_semi")
-        .withColumn("refers_to", F.when(F.col("record_type") == "revisit", F.col("refers_to")))
-        .drop("file", "start", "next")
+    ``record_type``, the full ``payload`` with its length ``payload_bytes`` and
+    SHA-1 ``digest``, and ``refers_to`` for revisits.
+
+    Length and digest are those of the bytes found, whatever the header says. A
+    revisit has the payload of the record it refers to, or NULL if that is
+    missing. An archive without records gives no rows.
+    """
+    found = materialize(pieces(spark, folder), compression="zstd")
+    placed = materialize(places(found))
+    links = placed.where("next IS NOT NULL")
+    chain = materialize(links.join(reachable(links), ["file", "start"], "left_semi"))
+    records = found.join(chain.where("complete").select("row"), "row", "left_semi")
+    if not chain.where("NOT complete").isEmpty():
+        records = records.unionByName(materialize(put_together(found, placed, chain)))
+    content = ["payload", "payload_bytes", "digest"]
+    records = records.withColumn("payload", F.expr(PAYLOAD).cast("string"))
+    full = records.where("record_type != 'revisit'").select(
+        "key", "record_type", *content, F.lit(None).cast("string").alias("refers_to")
     )
+    revisits = records.where("record_type = 'revisit'").select("key", "record_type", "refers_to")
+    named = full.select(F.col("key").alias("refers_to"), *content)
+    return full.unionByName(revisits.join(named, "refers_to", "left"))

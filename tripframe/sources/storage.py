@@ -48,12 +48,14 @@ def fresh_location(spark: SparkSession, kind: str) -> str:
     return f"{shared_dir(spark)}/tripframe/{kind}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, kind: str = "materialized") -> DataFrame:
+def materialize(
+    df: DataFrame, kind: str = "materialized", compression: str | None = None
+) -> DataFrame:
     """Write ``df`` once as Parquet to a fresh folder under the shared
     checkpoint folder and read it back, cutting its lineage: later actions
     read exactly the same rows, and a lost executor costs a re-read, not a
     recomputation. Unlike an RDD checkpoint, the rows are computed only once."""
     spark = df.sparkSession
     folder = fresh_location(spark, kind)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return spark.read.schema(df.schema).parquet(folder)
