@@ -86,3 +86,17 @@ def test_a_stream_merges_files_landed_between_runs(spark):
         expected = {"x": "Second", "y": "Only", "z": "New"} if run else {"x": "First", "y": "Only"}
         assert found == expected
     assert B.merged_batch(spark, table) == 1
+
+
+def test_streams_with_checkpoints_of_their_own_share_a_table(spark):
+    root = tempfile.mkdtemp(prefix="keyed-streams-")
+    table, expected = f"{root}/table", {}
+    for landed, booking in [("one", "a"), ("one", "b"), ("two", "c"), ("one", "d"), ("two", "e")]:
+        lines = _lines(spark, [(booking, "Success", landed, 1)]).coalesce(1)
+        lines.write.mode("append").parquet(f"{root}/{landed}")
+        stream = spark.readStream.schema(S.RAW_SCHEMA).parquet(f"{root}/{landed}")
+        L.merge_into_keyed(stream, table, f"{root}/checkpoint-{landed}")
+        expected[booking] = landed
+        rows = B.read_keyed_bookings(spark, table).collect()
+        assert {r["booking_id"]: r["source_file"] for r in rows} == expected
+    assert sorted(B.merged_batches(spark, table).values()) == [1, 2]

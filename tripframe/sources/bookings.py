@@ -13,13 +13,18 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripframe import schema as S
 from tripframe.operators.quality import latest_versions
 
-#: Folder of a finished merge: its number, and the last stream batch it holds.
+#: Folder of a finished merge: its number, and the greatest stream batch it holds.
 VERSION = re.compile(r"^(\d{8})-(\d+|none)$")
 
+#: Metadata of the first column: the last merged batch of each stream. It is
+#: written with the rows, so that both are there or neither.
+BATCHES = "merged_batches"
+
 
 def finished_folders(spark: SparkSession, path: str) -> dict[str, bool]:
     """Folders under ``path`` by full name, and whether Spark finished each."""
@@ -35,44 +40,54 @@ def finished_folders(spark: SparkSession, path: str) -> dict[str, bool]:
     }
 
 
-def _newest(spark: SparkSession, path: str) -> tuple[int, int, str | None]:
-    """The greatest number in use, and of the newest finished version the last
-    stream batch (-1 for none) and the folder."""
-    used, newest = 0, (0, -1, None)
+def _newest(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """The greatest number in use, and the folder of the newest finished version."""
+    used, newest = 0, (0, None)
     for folder, finished in finished_folders(spark, path).items():
         if name := VERSION.match(folder.rpartition("/")[2]):
             used = max(used, int(name[1]))
             if finished:
-                batch = -1 if name[2] == "none" else int(name[2])
-                newest = max(newest, (int(name[1]), batch, folder))
-    return used, *newest[1:]
+                newest = max(newest, (int(name[1]), folder))
+    return used, newest[1]
 
 
-def _write(rows: DataFrame, path: str, number: int, batch: int, keep: str) -> None:
+def _write(rows: DataFrame, path: str, number: int, batches: dict[str, int], keep: str) -> None:
     reduced = latest_versions(rows.select(*S.RAW_COLUMNS), keep=keep)
-    reduced.write.parquet(f"{path}/{number:08d}-{batch if batch >= 0 else 'none'}")
+    first, *others = S.RAW_COLUMNS
+    noted = reduced.select(F.col(first).alias(first, metadata={BATCHES: batches}), *others)
+    noted.write.parquet(f"{path}/{number:08d}-{max(batches.values(), default='none')}")
 
 
 def create_keyed_bookings(rows: DataFrame, path: str, keep: str = "latest") -> DataFrame:
     """Write ``rows`` reduced to one version per booking id as the table at
     ``path``; ``keep`` picks the latest or earliest arrival."""
     spark = rows.sparkSession
-    number, _, _ = _newest(spark, path)
-    _write(rows, path, number + 1, -1, keep)
+    number, _ = _newest(spark, path)
+    _write(rows, path, number + 1, {}, keep)
     return read_keyed_bookings(spark, path)
 
 
 def read_keyed_bookings(spark: SparkSession, path: str) -> DataFrame:
     """The table's 23 raw columns; no rows before the first merge."""
-    _, _, folder = _newest(spark, path)
+    _, folder = _newest(spark, path)
     if folder is None:
         return spark.createDataFrame([], S.RAW_SCHEMA)
     return spark.read.parquet(folder).select(*S.RAW_COLUMNS)
 
 
-def merged_batch(spark: SparkSession, path: str) -> int:
-    """The last stream batch that the table holds, -1 for none."""
-    return _newest(spark, path)[1]
+def merged_batches(spark: SparkSession, path: str) -> dict[str, int]:
+    """The last batch that the table holds of each stream, by the stream's id."""
+    _, folder = _newest(spark, path)
+    if folder is None:
+        return {}
+    return spark.read.parquet(folder).schema[S.RAW_COLUMNS[0]].metadata.get(BATCHES, {})
+
+
+def merged_batch(spark: SparkSession, path: str, stream: str | None = None) -> int:
+    """The last batch that the table holds of a stream, or the greatest of all
+    streams; -1 for none."""
+    batches = merged_batches(spark, path)
+    return max(batches.values(), default=-1) if stream is None else batches.get(stream, -1)
 
 
 def merge_bookings(
@@ -80,12 +95,14 @@ def merge_bookings(
     path: str,
     updates: DataFrame,
     keep: str = "latest",
-    batch: int | None = None,
+    batch: tuple[str, int] | None = None,
 ) -> None:
     """Merge ``updates`` into the table at ``path``, created if absent.
 
-    ``batch`` names the last stream batch among the updates. One writer at a time.
+    ``batch`` names the stream that the updates come from and its last batch among
+    them; each stream counts its own. One writer at a time.
     """
-    number, before, _ = _newest(spark, path)
+    number, _ = _newest(spark, path)
+    batches = merged_batches(spark, path) | dict([batch] if batch else [])
     rows = read_keyed_bookings(spark, path).unionByName(updates.select(*S.RAW_COLUMNS))
-    _write(rows, path, number + 1, before if batch is None else batch, keep)
+    _write(rows, path, number + 1, batches, keep)

@@ -14,6 +14,7 @@ so far, in bounded batches, and stop.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,6 +169,11 @@ def read_hourly_windows(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a started stream keeps for as long as its checkpoint lasts."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()["value"])["id"]
+
+
 def merge_into_keyed(
     stream: DataFrame, table_path: str, checkpoint: str, keep: str = "latest"
 ) -> StreamingQuery:
@@ -178,12 +184,14 @@ def merge_into_keyed(
     Micro-batches are set down in folders of their own, and the table is merged
     once at the end of the run, with all batches that it does not hold yet. A run
     that stops anywhere loses nothing: the next one finds those folders, and a
-    batch that was written twice merges to the same rows.
+    batch that was written twice merges to the same rows. Batches are numbered anew
+    with every checkpoint, so folders and the last merged batch are kept per stream.
     """
     spark, folder = stream.sparkSession, f"{table_path}-batches"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{folder}/{batch_id}-{uuid.uuid4().hex}")
+        own = f"{folder}/{stream_id(spark, checkpoint)}"
+        batch.write.parquet(f"{own}/{batch_id}-{uuid.uuid4().hex}")
 
     query = run_to_end(
         stream.writeStream.foreachBatch(write_batch)
@@ -191,14 +199,15 @@ def merge_into_keyed(
         .trigger(availableNow=True)
         .start()
     )
-    held = B.merged_batch(spark, table_path)
+    held = B.merged_batch(spark, table_path, query.id)
     new = {
         name: int(name.rpartition("/")[2].partition("-")[0])
-        for name, finished in B.finished_folders(spark, folder).items()
+        for name, finished in B.finished_folders(spark, f"{folder}/{query.id}").items()
         if finished
     }
     new = {name: batch for name, batch in new.items() if batch > held}
     if new:
         rows = spark.read.schema(stream.schema).parquet(*new)
-        B.merge_bookings(spark, table_path, rows, keep=keep, batch=max(new.values()))
+        last = (query.id, max(new.values()))
+        B.merge_bookings(spark, table_path, rows, keep=keep, batch=last)
     return query
