@@ -53,19 +53,30 @@ CODES[list(ALPHABET)] = np.arange(1, SIZE)
 Span = tuple[int, int, str]
 
 
-def known_spans(text: str) -> list[Span]:
-    """Matches of the known formats as (start, end, kind)."""
+def known_spans(text: str, values: bool = False) -> list[Span]:
+    """Matches of the known formats as (start, end, kind), or of assignments only
+    the assigned values."""
     found, lower = [], text.lower()
     for kind, (pattern, group, least, needs) in FORMATS.items():
         if any(need in lower for need in needs):
             found += [
-                (m.start(), m.end(), kind)
+                (*m.span(group if values else 0), kind)
                 for m in pattern.finditer(text)
                 if len(m.group(group)) >= least
             ]
     return found
 
 
+def covered(spans: list[Span]) -> list[tuple[int, int]]:
+    """The parts of a text that lie in any span, in order and without overlaps."""
+    parts: list[tuple[int, int]] = []
+    for start, end, _ in sorted(spans):
+        if parts and start <= parts[-1][1]:
+            start, end = parts[-1][0], max(end, parts.pop()[1])
+        parts.append((start, end))
+    return parts
+
+
 def pair_counts(text: str) -> np.ndarray:
     """How often each identifier character follows another."""
     codes = CODES[np.frombuffer(text.encode(), np.uint8)]
@@ -75,7 +86,8 @@ def pair_counts(text: str) -> np.ndarray:
 def train(df: DataFrame, text: str = "text") -> np.ndarray:
     """Log-likelihood ratio of each pair of characters, random to ordinary.
 
-    Counts cover every text; tasks send at most one row per pair and class. Half
+    Counts cover every text; tasks send at most one row per pair and class. A known
+    secret counts as random in full, and no part of it as ordinary. Half
     the weight of the random model is spread evenly over all characters, for keys
     in alphabets the sample lacks; with no sample at all it is even altogether.
     """
@@ -86,8 +98,11 @@ def train(df: DataFrame, text: str = "text") -> np.ndarray:
             for texts in runs(batch.column(0)):
                 for value in texts:
                     counts[0] += pair_counts(value)
-                    for start, end, _ in known_spans(value):
-                        counts[1] += pair_counts(value[start:end][-40:])
+                    known = known_spans(value, values=True)
+                    for start, end, _ in known:
+                        counts[1] += pair_counts(value[start:end])
+                    for start, end in covered(known):
+                        counts[0] -= pair_counts(value[start:end])
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays(
             [pa.array(cells), pa.array(counts.ravel()[cells])], ["cell", "n"]
@@ -102,8 +117,8 @@ def train(df: DataFrame, text: str = "text") -> np.ndarray:
     )
     for cell, n in summed.collect():
         counts[cell] = n
-    both, keys = counts.reshape(2, SIZE, SIZE)[:, 1:, 1:]
-    words = np.maximum(both - keys, 0) + 1
+    words, keys = counts.reshape(2, SIZE, SIZE)[:, 1:, 1:]
+    words = words + 1
     even = keys.sum(1, keepdims=True) + SIZE
     keys = keys + even / keys.shape[1]
     shares = [x / x.sum(1, keepdims=True) for x in (keys, words)]
