@@ -129,14 +129,14 @@ def train(df: DataFrame, text: str = "text") -> np.ndarray:
 
 def find_spans(text: str, ratio: np.ndarray) -> list[Span]:
     """All spans of a text by start, then by kind as listed."""
-    found = known_spans(text)
-    taken = sorted(found)
-    for m in CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for start, end, _ in taken):
-            continue
-        codes = CODES[np.frombuffer(m.group().encode(), np.uint8)]
-        if ratio[codes[:-1], codes[1:]].mean() > THRESHOLD:
-            found.append((*m.span(), "random"))
+    found, at = known_spans(text), 0
+    for start, end in [*covered(found), (len(text), len(text))]:
+        # what known spans leave of an identifier is judged by itself
+        for m in CANDIDATE.finditer(text, at, start):
+            codes = CODES[np.frombuffer(m.group().encode(), np.uint8)]
+            if ratio[codes[:-1], codes[1:]].mean() > THRESHOLD:
+                found.append((*m.span(), "random"))
+        at = end
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
