@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tripframe.llm.host_rules import words_of
 
-#: Runs of words sampled from a text (64 at most), and pairs drawn from the sample.
-SAMPLE, PAIRS = 48, 24
+#: Pairs drawn from a text, each under a hash function of its own.
+PAIRS = 24
 
 #: Run hashes with their places. The n-th repeat of a run hashes anew.
 NUMBERED = """
@@ -30,21 +30,14 @@ CASE WHEN size(array_distinct(__runs)) = size(__runs)
         j -> struct(if(j = b, s[j].v, xxhash64(s[j].v, j - b)) AS v, s[j].i AS i))))))))
 END"""
 
-#: Hashes under which about four times the sample remain, or all of a short text.
-LOW = f"""
-CASE WHEN size(__numbered) <= {6 * SAMPLE} THEN __numbered
-  ELSE filter(__numbered, e -> e.v < -9.223372036854775807E18D
-    + 1.8446744073709551615E19D * {4 * SAMPLE} / size(__numbered)) END"""
-
-#: The two minimal runs of the sample under hash function f, in text order. The
-#: low six bits of a hash make room for the run's place in the sample.
+#: The two minimal runs of a text under hash function f, in text order.
 DRAWN = f"""
 transform(sequence(1, {PAIRS}), f -> element_at(transform(
-  array(transform(__sample, (e, j) -> (xxhash64(e.v, f) & -64L) | j)),
+  array(transform(__values, v -> xxhash64(v, f))),
   t -> element_at(transform(array(array_min(t)), one -> element_at(transform(
     array(struct(
-      __sample[int(one & 63)] AS a,
-      __sample[int(array_min(array_remove(t, one)) & 63)] AS b)),
+      get(__numbered, int(array_position(t, one)) - 1) AS a,
+      get(__numbered, int(array_position(t, array_min(array_remove(t, one)))) - 1) AS b)),
     p -> CASE WHEN p.b IS NULL THEN xxhash64(p.a.v, f)
       WHEN p.a.i < p.b.i THEN xxhash64(p.a.v, p.b.v, f)
       ELSE xxhash64(p.b.v, p.a.v, f) END), 1)), 1)), 1))"""
@@ -68,20 +61,14 @@ def fingerprint(df: DataFrame, text: str = "text") -> DataFrame:
             ),
         )
         .withColumn("__numbered", F.expr(NUMBERED))
-        .withColumn("__low", F.expr(LOW))
-        .withColumn(
-            "__sample",
-            F.expr(
-                f"slice(sort_array(if(size(__low) < {SAMPLE}, __numbered, __low)), 1, {SAMPLE})"
-            ),
-        )
+        .withColumn("__values", F.col("__numbered.v"))
         .withColumn(
             "fingerprint",
             F.array_join(
                 F.transform(F.expr(DRAWN), lambda h: F.lpad(F.hex(h), 16, "0")), ""
             ),
         )
-        .drop("__words", "__runs", "__numbered", "__low", "__sample")
+        .drop("__words", "__runs", "__numbered", "__values")
     )
 
 
