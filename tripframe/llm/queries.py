@@ -18,6 +18,7 @@ from tripframe.llm import (
     ngram_join,
     order_minhash,
     packing,
+    periodic_runs,
     quality_classifier,
     secret_scan,
     token_counts,
@@ -208,3 +209,28 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def repeat_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words per document: how many, the one with the most
+    periods, and digests of all runs and of the text without the repeats."""
+    found = periodic_runs.find_repeats(docs)
+    more = "l.length * r.period - r.length * l.period"  # periods that l has beyond r
+    ranked = F.expr(
+        f"array_sort(runs, (l, r) -> CASE WHEN {more} <> 0 THEN -sign({more})"
+        " WHEN l.start <> r.start THEN sign(l.start - r.start)"
+        " ELSE sign(l.period - r.period) END :: int)"
+    )
+    lines = F.transform(
+        "runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"], F.lit("\n"))
+    )
+    return found.withColumn("most", F.get(ranked, F.lit(0))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.replace(F.concat_ws("", lines), F.lit(",\n"), F.lit("\n")), 256).alias(
+            "runs_sha256"
+        ),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
