@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripframe.llm import (
     bpe_trie,
     host_rules,
+    license_scan,
     ngram_join,
     order_minhash,
     packing,
@@ -211,6 +212,35 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+#: Labels whose phrases are counted wherever they stand.
+PLAIN_LABELS = ("cc-by", "gpl", "reserved")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document: labels, and where phrases of the three most
+    usual ones stand."""
+    found = license_scan.scan(texts(spark, data_dir))
+    plain = F.filter("notices", lambda n: n["label"].isin(*PLAIN_LABELS))
+    places = F.flatten(F.transform(plain, lambda n: n["places"]))
+
+    def labels(notices: Column) -> Column:
+        names = F.transform(notices, lambda n: n["label"])
+        return F.concat_ws(",", F.array_sort(F.array_distinct(names)))
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).cast("long").alias("first_word"),
+        F.array_max(places).cast("long").alias("last_word"),
+        labels(plain).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n["score"])), F.lit(0.0)).alias(
+            "score"
+        ),
+    )
+
+
 def repeat_report(docs: DataFrame) -> DataFrame:
     """Runs of repeated words per document: how many, the one with the most
     periods, and digests of all runs and of the text without the repeats."""
