@@ -22,6 +22,7 @@ from tripframe.llm import (
     periodic_runs,
     quality_classifier,
     secret_scan,
+    token_alignment,
     token_counts,
     warc,
 )
@@ -212,6 +213,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie to each other in every document, and how
+    usual its links are in all documents."""
+    found = token_alignment.align(
+        texts(spark, data_dir),
+        tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"),
+    )
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = materialize(
+        found.withColumn("groups_sha256", digest).drop("groups"), "alignment", compression="zstd"
+    )
+    counts = materialize(token_alignment.pair_counts(aligned), "pair-counts")
+    return token_alignment.with_strength(aligned, counts).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 #: Labels whose phrases are counted wherever they stand.
 PLAIN_LABELS = ("cc-by", "gpl", "reserved")
 
