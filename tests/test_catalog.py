@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripframe import schema as S
@@ -53,3 +54,76 @@ def test_a_trailing_line_break_breaks_the_typing_rules(spark):
         X.parse_time("t"), X.coerce_numeric("n"), X.is_number_text("n")
     )
     assert tuple(row.first()) == (None, None, False)
+
+
+def scattered_table(spark, small_dir, name, loads=12):
+    """A table whose files each hold trips of all dates, as many loads leave it."""
+    trips = spark.read.parquet(f"{small_dir}/road_trips.parquet").select(*S.SILVER_COLUMNS)
+    spark.sql("CREATE DATABASE IF NOT EXISTS layout")
+    folder = tempfile.mkdtemp(prefix="trips-scattered-")
+    trips.repartition(loads).write.option("path", f"{folder}/t").saveAsTable(name)
+    return sorted(map(tuple, trips.collect()), key=repr)
+
+
+def dates_by_file(table):
+    files = table.where("date IS NOT NULL").groupBy(F.input_file_name())
+    return sorted(tuple(r)[1:] for r in files.agg(F.min("date"), F.max("date")).collect())
+
+
+def test_compaction_lays_files_out_by_date_and_keeps_every_row(spark, small_dir):
+    rows = scattered_table(spark, small_dir, "layout.scattered")
+    for _ in range(2):
+        table = K.compact_trips_table("layout.scattered", spark, rows_per_file=len(rows) // 7)
+        assert table.columns == S.SILVER_COLUMNS
+        assert sorted(map(tuple, table.collect()), key=repr) == rows
+        ranges = dates_by_file(table)
+        assert 6 <= len(ranges) <= 8
+        assert all(x[1] <= y[0] for x, y in zip(ranges, ranges[1:], strict=False))
+    described = K.data_dictionary(spark, "layout.scattered").collect()
+    assert all(r["description"] for r in described)
+    assert K.table_description(spark, "layout.scattered") == S.SILVER_TABLE_DESCRIPTION
+    assert len(K.earlier_versions(spark, "layout.scattered")) == 2
+
+
+def test_a_rewrite_that_stops_midway_leaves_the_table_whole(spark, small_dir):
+    rows = scattered_table(spark, small_dir, "layout.stopped")
+    table = spark.table("layout.stopped")
+    stops = F.when(F.col("id") % 97 == 5, F.raise_error(F.lit("stopped midway"))).otherwise(F.col("time"))
+    with pytest.raises(Exception, match="stopped midway"):
+        K.write_trips_table(table.withColumn("time", stops.cast("string")), "layout.stopped", files=9)
+    assert sorted(map(tuple, spark.table("layout.stopped").collect()), key=repr) == rows
+
+
+def rows_read(df):
+    """Rows that the scans of a plan hand on, after skipping row groups."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    plan = plan.executedPlan() if "AdaptiveSparkPlan" in plan.nodeName() else plan
+    return sum(leaf.metrics().apply("numOutputRows").value() for leaf in _leaves(plan))
+
+
+def _leaves(plan):
+    children = plan.children()
+    if children.isEmpty():
+        return [plan]
+    return [leaf for i in range(children.size()) for leaf in _leaves(children.apply(i))]
+
+
+def test_a_rare_place_is_found_in_few_row_groups(spark, small_dir):
+    trips = spark.read.parquet(f"{small_dir}/road_trips.parquet")
+    some = F.col("id") % 400 == 3
+    named = trips.withColumns(
+        {
+            # made-up places: many common ones, and one that few trips lead from or to
+            "pickup_location": F.when(some & (F.col("id") % 800 == 3), "Rare Gate").otherwise(
+                F.concat(F.lit("Stop "), F.col("id") % 50)
+            ),
+            "drop_location": F.when(some, "Rare Gate").otherwise(F.col("drop_location")),
+            "payment_method": F.lit("Cash"),
+        }
+    )
+    K.write_trips_table(named, "layout.places", files=40)
+    found = K.trips_at_place("layout.places", spark, "Rare Gate", "Cash")
+    assert sorted(r["id"] for r in found.collect()) == sorted(r["id"] for r in named.where(some).collect())
+    assert rows_read(found) < named.count() / 4
+    assert K.trips_at_place("layout.places", spark, "rare gate", "Cash").count() == 0
