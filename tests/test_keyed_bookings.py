@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripframe import schema as S
 from tripframe.sources import bookings as B
+from tripframe.sources import settled
 from tripframe.streaming import landing as L
 
 
@@ -59,6 +60,51 @@ def test_earliest_keeps_first_arrival(spark):
     assert row["booking_status"] == "First"
 
 
+def test_merges_write_only_changes_and_settle_now_and_then(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "table")
+    B.create_keyed_bookings(_lines(spark, [(f"b{i}", "First", "a", 0) for i in range(300)]), path)
+    expected = {f"b{i}": "First" for i in range(300)}
+    for n in range(B.SETTLE_AFTER + 2):
+        booking = f"b{n % 3}"
+        B.merge_bookings(spark, path, _lines(spark, [(booking, f"Fix {n}", "b", 10 + n), ("b9", "Old", "b", -5)]))
+        expected[booking] = f"Fix {n}"
+        found = {r["booking_id"]: r["booking_status"] for r in B.read_keyed_bookings(spark, path).collect()}
+        assert found == expected
+    rows = [spark.read.parquet(f).count() for f in sorted(B.finished_folders(spark, path))]
+    assert rows == [300, *[2] * B.SETTLE_AFTER, 300, 2]
+
+
+def test_settled_trips_are_the_same_however_corrections_come(spark, small_dir):
+    raw, fixes = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("raw_bookings", "booking_corrections"))
+    # made-up corrections: one removes a trip, one that arrived earlier must not bring it back
+    booking = raw.where("booking_status = 'Success'").first()["booking_id"]
+    one = raw.where(F.col("booking_id") == booking).limit(1)
+    later = F.col("received_at") + F.expr("INTERVAL 900 DAYS")
+    gone = one.withColumns({"received_at": later, "booking_status": F.lit("Driver Not Found")})
+    fixes = fixes.union(gone.select(*fixes.columns))
+    tables = []
+    parts = [fixes.where(f"pmod(hash(booking_id, received_at), 3) = {n}") for n in range(3)]
+    for batches in ([fixes], parts, [fixes, one, fixes]):
+        path = os.path.join(tempfile.mkdtemp(prefix="settled-"), "trips")
+        settled.refresh_settled_trips(spark, path, raw)
+        before = settled.read_settled_trips(spark, path).count()
+        for batch in batches:
+            settled.refresh_settled_trips(spark, path, batch)
+        trips = settled.read_settled_trips(spark, path)
+        assert trips.where(F.col("booking_id") == booking).count() == 0
+        assert before > 0
+        tables.append(sorted(map(tuple, trips.collect()), key=repr))
+    assert tables[0] == tables[1] == tables[2]
+    latest = {}
+    for row in raw.union(fixes.select(*raw.columns)).collect():
+        order = (row["received_at"], row["source_file"], *((row[c] is not None, row[c] or "") for c in S.RAW_CSV_FIELDS))
+        if order >= latest.get(row["booking_id"], (order,))[0]:
+            latest[row["booking_id"]] = order, row["booking_status"]
+    kept = {b: status for b, (_, status) in latest.items() if status not in (None, "Driver Not Found")}
+    names = ["booking_id", *S.SILVER_VALUE_COLUMNS]
+    assert {r[0]: r[names.index("booking_status")] for r in tables[0]} == kept
+
+
 def test_a_merge_that_stops_halfway_changes_nothing(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "table")
     B.create_keyed_bookings(_lines(spark, [("x", "First", "a", 1), ("y", "Kept", "a", 2)]), path)

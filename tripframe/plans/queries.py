@@ -16,6 +16,7 @@ from tripframe.functions import expressions as X
 from tripframe.operators import approx as A
 from tripframe.operators import cleaning as C
 from tripframe.operators import distributions as D
+from tripframe.operators import history as H
 from tripframe.operators import models as M
 from tripframe.operators import profiling as P
 from tripframe.operators import quality as Q
@@ -23,13 +24,18 @@ from tripframe.operators import stats as ST
 from tripframe.operators import trips as TR
 from tripframe.plans import profile as PR
 from tripframe.sources import catalog as K
-from tripframe.sources.storage import fresh_location, read_table
+from tripframe.sources import settled as SE
+from tripframe.sources.storage import fresh_location, materialize, read_table
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_bookings")
 
 
+def _corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "booking_corrections").select(*S.RAW_COLUMNS)
+
+
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "road_trips")
 
@@ -429,3 +435,19 @@ def silver_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     name = "silver.road_trips_described"
     K.write_trips_table(_trips(spark, data_dir), name)
     return K.data_dictionary(spark, name)
+
+
+def settled_trips_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type all landed lines as trips, carry the later corrections through to them,
+    and return the settled trips."""
+    folder = fresh_location(spark, "settled-trips")
+    SE.refresh_settled_trips(spark, folder, _raw(spark, data_dir))
+    SE.refresh_settled_trips(spark, folder, _corrections(spark, data_dir))
+    return SE.read_settled_trips(spark, folder)
+
+
+def booking_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each booking, landed or corrected, with the period it
+    was valid; read back."""
+    lines = _raw(spark, data_dir).select(*S.RAW_COLUMNS).union(_corrections(spark, data_dir))
+    return materialize(H.version_history(lines), "booking-history")
