@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from tripframe import schema as S
 from tripframe.functions.expressions import date_parts
+from tripframe.operators import stats as ST
 from tripframe.operators.profiling import missing_rows
 from tripframe.plans import profile as PR
 from tripframe.plans import queries as Q
+from tripframe.sources.storage import materialize
 
 import brute
+from compare import spark_rows
 
 
 @pytest.fixture(params=["small", "odd"])
@@ -267,3 +270,27 @@ def test_rebooking_after_cancel(spark, data_dir):
             want.add((r["id"], r["customer_id"], at, nxt["id"], moments[nxt["id"]], nxt["booking_status"], minutes))
     got = {tuple(r) for r in Q.rebooking_after_cancel(spark, data_dir).collect()}
     assert got == want
+
+
+def test_reports_of_the_whole_profile_equal_the_single_jobs(spark, data_dir):
+    raw = spark.read.parquet(os.path.join(data_dir, "raw_bookings.parquet"))
+    trips = spark.read.parquet(os.path.join(data_dir, "road_trips.parquet"))
+    for name, (report, _) in {**PR.raw_reports(raw), **PR.silver_reports(trips)}.items():
+        single = getattr(Q, name)(spark, data_dir)
+        assert report.columns == single.columns, name
+        assert spark_rows(report) == spark_rows(single), name
+
+
+def test_the_whole_profile_takes_few_scans(spark, small_dir, monkeypatch):
+    raw = spark.read.parquet(os.path.join(small_dir, "raw_bookings.parquet"))
+    plans = []
+
+    def noted(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, *args, **options)
+
+    monkeypatch.setattr(PR, "materialize", noted)
+    monkeypatch.setattr(ST, "materialize", noted)
+    plans.append(PR.raw_profile_report(raw)._jdf.queryExecution().executedPlan().toString())
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum("raw_bookings" in line for line in scans) <= 4

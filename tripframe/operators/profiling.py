@@ -53,35 +53,56 @@ def _quoted(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def missing_counts(df: DataFrame) -> DataFrame:
-    """Per column: NULLs, zero-length texts (string columns only), their sum
-    and its share of all rows rounded to two decimals. Unsorted."""
-    total = F.count(F.lit(1))
+def column_counts(df: DataFrame) -> list[Column]:
+    """Aggregates over all columns: the number of rows, and per column its NULLs,
+    zero-length texts (string columns only), and whether all its values are the same,
+    told by the least and greatest of their 64-bit hashes."""
     cells = []
     for f in df.schema.fields:
         c = _quoted(f.name)
-        empties = (
-            F.count_if(c == F.lit(""))
-            if isinstance(f.dataType, T.StringType)
-            else F.lit(0).cast("bigint")
-        )
+        text = isinstance(f.dataType, T.StringType)
+        hashed = F.xxhash64(c)
         cells.append(
             F.struct(
                 F.lit(f.name).alias("column_name"),
                 F.count_if(c.isNull()).alias("nulls"),
-                empties.cast("bigint").alias("empties"),
+                (F.count_if(c == F.lit("")) if text else F.lit(0)).cast("bigint").alias("empties"),
+                (F.min(hashed) == F.max(hashed)).alias("same"),
             )
         )
-    one_row = df.agg(total.alias("__rows"), F.array(*cells).alias("__cells"))
-    return one_row.select("__rows", F.inline("__cells")).select(
+    return [F.count(F.lit(1)).alias("__rows"), F.array(*cells).alias("__cells")]
+
+
+def missing_from(counts: DataFrame) -> DataFrame:
+    """The missing values per column, from one row of :func:`column_counts`."""
+    missing = F.col("nulls") + F.col("empties")
+    return counts.select("__rows", F.inline("__cells")).select(
         "column_name",
         "nulls",
         "empties",
-        (F.col("nulls") + F.col("empties")).alias("missing"),
-        X.percent_of(F.col("nulls") + F.col("empties"), "__rows", 2).alias("missing_pct"),
+        missing.alias("missing"),
+        X.percent_of(missing, "__rows", 2).alias("missing_pct"),
+    )
+
+
+def unusable_from(counts: DataFrame) -> DataFrame:
+    """The unusable columns, from one row of :func:`column_counts`."""
+    reason = F.when(F.col("nulls") == F.col("__rows"), F.lit("all_null")).when(
+        (F.col("nulls") == 0) & F.col("same"), F.lit("constant")
+    )
+    return (
+        counts.select("__rows", F.inline("__cells"))
+        .select("column_name", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
 
 
+def missing_counts(df: DataFrame) -> DataFrame:
+    """Per column: NULLs, zero-length texts (string columns only), their sum
+    and its share of all rows rounded to two decimals. Unsorted."""
+    return missing_from(df.agg(*column_counts(df)))
+
+
 def missing_profile(df: DataFrame) -> DataFrame:
     """Missing values per column, ascending by total then by name."""
     return missing_counts(df).orderBy(F.col("missing").asc(), F.col("column_name").asc())
@@ -96,28 +117,7 @@ def top_missing(df: DataFrame, k: int = 10) -> DataFrame:
 def unusable_columns(df: DataFrame) -> DataFrame:
     """Columns with no value in any row (``all_null``) or the same non-NULL
     value in every row (``constant``). An empty table is all ``all_null``."""
-    total = F.count(F.lit(1))
-    cells = []
-    for f in df.schema.fields:
-        c = _quoted(f.name)
-        cells.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.count(c).alias("filled"),
-                (F.min(c) == F.max(c)).alias("same"),
-            )
-        )
-    one_row = df.agg(total.alias("__rows"), F.array(*cells).alias("__cells"))
-    return (
-        one_row.select("__rows", F.inline("__cells"))
-        .select(
-            "column_name",
-            F.when(F.col("filled") == 0, F.lit("all_null"))
-            .when((F.col("filled") == F.col("__rows")) & F.col("same"), F.lit("constant"))
-            .alias("reason"),
-        )
-        .where(F.col("reason").isNotNull())
-    )
+    return unusable_from(df.agg(*column_counts(df)))
 
 
 def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:

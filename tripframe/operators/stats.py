@@ -1,25 +1,28 @@
 """Exact quartiles, interquartile-range outliers, box-plot numbers and
 Pearson correlations of a set of measures.
 
-Quartiles are exact and interpolate linearly at position ``q * (n - 1)``,
-using Spark's ``percentile`` aggregate, whose partial aggregation keeps one
-count per distinct value; the final merge per measure therefore holds the
-measure's distinct values, not its rows. The outlier report is two scans:
-one aggregate for the quartiles, fed back into the second as a scalar
-subquery (one small row, computed once), and one aggregate that counts
-outliers and finds whisker ends for every measure at once.
+Quartiles are exact and interpolate linearly at position ``q * (n - 1)``. They are
+selected by rank: rows are first reduced to one count per distinct value, dealt to all
+tasks. Parts of the number line, each a few thousandths wide, then say how many values
+lie before them, so that only the parts that hold a wanted rank are put in order. No task
+sees all distinct values of a measure. Fences, whiskers and outliers follow from the same
+counts, so every report reads its input once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe.functions import expressions as X
+from tripframe.sources.storage import materialize
 
-QUARTILES = [0.25, 0.5, 0.75]
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+#: Parts of the number line per factor e.
+PARTS = 256
 
 
 def _quoted(name: str) -> Column:
@@ -31,18 +34,72 @@ def _numbers(df: DataFrame, measures: list[str], to_number) -> DataFrame:
     return df.select(*[to_number(_quoted(m)).cast("double").alias(m) for m in measures])
 
 
-def _same(c: Column) -> Column:
-    return c
+def value_counts(
+    df: DataFrame,
+    measures: list[str],
+    to_number: Callable[[Column], Column] = X.as_double,
+) -> DataFrame:
+    """``column_name, value, n``: how many rows hold each number of each measure, and
+    how many hold none (a NULL ``value``). Written once, as every report reads the
+    counts several times."""
+    cells = [
+        F.struct(F.lit(m).alias("column_name"), _quoted(m).alias("value")) for m in measures
+    ]
+    rows = _numbers(df, measures, to_number).select(F.inline(F.array(*cells)))
+    counts = rows.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return materialize(counts, "value-counts")
+
+
+def _ranked(counts: DataFrame) -> DataFrame:
+    """One row per measure with numbers: its exact quartiles, selected by rank."""
+    value = F.col("value")
+    present = counts.where(value.isNotNull()).withColumn(
+        "part", F.signum(value) * F.floor(PARTS * F.log1p(F.abs(value)))
+    )
+    measure = Window.partitionBy("column_name")
+    in_order = measure.orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    parts = (
+        present.groupBy("column_name", "part")
+        .agg(F.sum("n").alias("size"))
+        .withColumn("before", F.sum("size").over(in_order) - F.col("size"))
+        .withColumn("total", F.sum("size").over(measure))
+    )
+    at = {name: F.lit(q) * (F.col("total") - 1) for name, q in QUARTILES.items()}
+    after = F.col("before") + F.col("size")
+    held = [(F.floor(p) < after) & (F.ceil(p) >= F.col("before")) for p in at.values()]
+    wanted = parts.where(held[0] | held[1] | held[2])
+    within = Window.partitionBy("column_name", "part").orderBy("value")
+    running = F.sum("n").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    ordered = present.join(F.broadcast(wanted), ["column_name", "part"]).withColumn(
+        "last", F.col("before") + running - 1
+    )
 
+    def at_rank(rank: Column) -> Column:
+        here = (F.col("last") >= rank) & (F.col("last") - F.col("n") < rank)
+        return F.max(F.when(here, F.col("value")))
 
-def _quartile_row(df: DataFrame, measures: list[str], to_number) -> DataFrame:
-    """One row: an array with, per measure, the array ``[q1, median, q3]``."""
-    return df.agg(
-        F.array(
-            *[F.percentile(to_number(_quoted(m)), QUARTILES) for m in measures]
-        ).alias("q")
+    found = ordered.groupBy("column_name").agg(
+        F.any_value("total").alias("total"),
+        *[
+            F.struct(at_rank(F.floor(p)).alias("low"), at_rank(F.ceil(p)).alias("high")).alias(name)
+            for name, p in at.items()
+        ],
     )
 
+    def between(name: str) -> Column:
+        low, high = F.col(f"{name}.low"), F.col(f"{name}.high")
+        share = at[name] - F.floor(at[name])
+        return F.when(low == high, low).otherwise((1 - share) * low + share * high).alias(name)
+
+    return found.select("column_name", *map(between, QUARTILES))
+
+
+def _every_measure(found: DataFrame, measures: list[str]) -> DataFrame:
+    """Add rows of NULLs for measures that ``found`` lacks."""
+    names = F.explode(F.array(*map(F.lit, measures))).alias("column_name")
+    listed = found.sparkSession.range(1).select(names)
+    return listed.join(found, "column_name", "left")
+
 
 def quartiles(
     df: DataFrame,
@@ -50,41 +107,44 @@ def quartiles(
     to_number: Callable[[Column], Column] = X.as_double,
 ) -> DataFrame:
     """``column_name, q1, median, q3`` per measure; NULL without values."""
-    row = _quartile_row(_numbers(df, measures, to_number), measures, _same)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(m).alias("column_name"),
-                F.element_at(F.element_at("q", i + 1), 1).alias("q1"),
-                F.element_at(F.element_at("q", i + 1), 2).alias("median"),
-                F.element_at(F.element_at("q", i + 1), 3).alias("q3"),
-            )
-            for i, m in enumerate(measures)
-        ]
-    )
-    return row.select(F.inline(cells))
+    return _every_measure(_ranked(value_counts(df, measures, to_number)), measures)
 
 
-def _fenced(df: DataFrame, measures: list[str], to_number, k: float):
-    """Attach the quartile aggregate to every row as the column ``__q``
-    through one scalar subquery (one small row, computed once), and return
-    the frame with per measure ``(q1, median, q3, lower fence, upper fence)``
-    as Columns that read ``__q``."""
-    with_q = df.withColumn("__q", _quartile_row(df, measures, to_number).scalar())
-    q = F.col("__q")
-    out = []
-    for i, m in enumerate(measures):
-        q1 = F.element_at(F.element_at(q, i + 1), 1)
-        med = F.element_at(F.element_at(q, i + 1), 2)
-        q3 = F.element_at(F.element_at(q, i + 1), 3)
-        iqr = q3 - q1
-        out.append((m, q1, med, q3, q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr))
-    return with_q, out
+def _fences(ranked: DataFrame, k: float) -> DataFrame:
+    iqr = F.col("q3") - F.col("q1")
+    return ranked.select(
+        "*",
+        iqr.alias("iqr"),
+        (F.col("q1") - F.lit(k) * iqr).alias("lower_fence"),
+        (F.col("q3") + F.lit(k) * iqr).alias("upper_fence"),
+    )
 
 
-def _constant(c: Column) -> Column:
-    """A per-row value that is the same in every row, read once per group."""
-    return F.any_value(c)
+def fences_of(counts: DataFrame, measures: list[str], k: float = 1.5) -> DataFrame:
+    """The fence report (see :func:`fence_report`) from counts per value."""
+    fenced = _fences(_ranked(counts), k)
+    v, n = F.col("value"), F.col("n")
+    low, high = F.col("lower_fence"), F.col("upper_fence")
+    seen = (
+        counts.join(F.broadcast(fenced), "column_name", "left")
+        .groupBy("column_name")
+        .agg(
+            *[F.any_value(c).alias(c) for c in fenced.columns[1:]],
+            F.min(F.when(v >= low, v)).alias("least"),
+            F.max(F.when(v <= high, v)).alias("greatest"),
+            F.sum(F.when((v < low) | (v > high), n).otherwise(0)).alias("outside"),
+            F.sum("n").alias("rows"),
+        )
+    )
+    outliers = F.coalesce("outside", F.lit(0))
+    return _every_measure(seen, measures).select(
+        "column_name",
+        *fenced.columns[1:],
+        F.least("q1", "least").alias("whisker_low"),
+        F.greatest("q3", "greatest").alias("whisker_high"),
+        outliers.alias("outliers"),
+        X.percent_of(outliers, "rows").alias("outlier_pct"),
+    )
 
 
 def fence_report(
@@ -93,51 +153,17 @@ def fence_report(
     to_number: Callable[[Column], Column] = X.as_double,
     k: float = 1.5,
 ) -> DataFrame:
-    """Per measure, everything the IQR fences give, in two scans: quartiles,
-    IQR, fences, whisker ends, the count of values strictly outside the
-    fences, and that count as a share of all input rows (including rows
-    where the measure is missing; NULL for an empty input).
+    """Per measure, everything the IQR fences give: quartiles, IQR, fences, whisker
+    ends, the count of values strictly outside the fences, and that count as a share
+    of all input rows (including rows where the measure is missing; NULL for an empty
+    input).
 
     A whisker reaches the most extreme value inside its fence but never
     stops inside the box: ``whisker_low = min(q1, least value >= lower
     fence)`` and ``whisker_high = max(q3, greatest value <= upper fence)``.
-    :func:`iqr_outliers` and :func:`boxplot_stats` are projections of it, so
-    a plan that uses both computes it once (Spark reuses the identical
-    exchange).
+    :func:`iqr_outliers` and :func:`boxplot_stats` are projections of it.
     """
-    df, to_number = _numbers(df, measures, to_number), _same
-    df, fenced = _fenced(df, measures, to_number, k)
-    cells = []
-    for m, q1, med, q3, lo, hi in fenced:
-        v = to_number(_quoted(m))
-        cells.append(
-            F.struct(
-                F.lit(m).alias("column_name"),
-                _constant(q1).alias("q1"),
-                _constant(med).alias("median"),
-                _constant(q3).alias("q3"),
-                _constant(q3 - q1).alias("iqr"),
-                _constant(lo).alias("lower_fence"),
-                _constant(hi).alias("upper_fence"),
-                F.least(_constant(q1), F.min(F.when(v >= lo, v))).alias("whisker_low"),
-                F.greatest(_constant(q3), F.max(F.when(v <= hi, v))).alias("whisker_high"),
-                F.count_if((v < lo) | (v > hi)).alias("outliers"),
-            )
-        )
-    row = df.agg(F.count(F.lit(1)).alias("__rows"), F.array(*cells).alias("__cells"))
-    return row.select("__rows", F.inline("__cells")).select(
-        "column_name",
-        "q1",
-        "median",
-        "q3",
-        "iqr",
-        "lower_fence",
-        "upper_fence",
-        "whisker_low",
-        "whisker_high",
-        "outliers",
-        X.percent_of("outliers", "__rows").alias("outlier_pct"),
-    )
+    return fences_of(value_counts(df, measures, to_number), measures, k)
 
 
 IQR_COLUMNS = ["column_name", "q1", "q3", "iqr", "lower_fence", "upper_fence", "outliers", "outlier_pct"]
@@ -175,10 +201,11 @@ def outlier_rows(
 ) -> DataFrame:
     """Input rows whose measure lies strictly outside its IQR fences, all
     columns unchanged; rows with a missing measure are not listed."""
-    columns = df.columns
-    with_q, [(_m, _q1, _med, _q3, lo, hi)] = _fenced(df, [measure], to_number, k)
-    v = to_number(_quoted(measure))
-    return with_q.where((v < lo) | (v > hi)).select(*[_quoted(c) for c in columns])
+    fenced = _fences(_ranked(value_counts(df, [measure], to_number)), k)
+    fences = fenced.select(F.struct("lower_fence", "upper_fence")).scalar()
+    v, bounds = to_number(_quoted(measure)), F.col("__fences")
+    outside = (v < bounds["lower_fence"]) | (v > bounds["upper_fence"])
+    return df.withColumn("__fences", fences).where(outside).drop("__fences")
 
 
 def correlation_matrix(

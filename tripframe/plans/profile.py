@@ -1,19 +1,22 @@
 """The whole profile of a layer, as named reports and as one long table.
 
-The quartile, outlier and box-plot reports are projections of one fence
-report, so the long table computes the quartile aggregate once (the scalar
-subquery is reused) instead of once per report.
+All reports come from four passes over the input, which run side by side and whose small
+results are written once: one aggregate over all columns, one over all pairs of measures,
+one over grouping sets for the counts by status, vehicle, weekday, payment method and
+route, and one count per value of each measure, which gives quartiles, fences and outliers.
 
-Each report is a lazy DataFrame over the same input. ``to_long`` unfolds a
-report into ``(section, item, metric, value_num, value_text)`` rows: one row
-per report row and non-key column, numbers and booleans in ``value_num``,
+``to_long`` unfolds a report into ``(section, item, metric, value_num, value_text)``
+rows: one row per report row and non-key column, numbers and booleans in ``value_num``,
 everything else as text. The long tables of all reports are unioned, so the
 whole profile can be written or compared as a single table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,66 +25,72 @@ from tripframe.functions import expressions as X
 from tripframe.operators import distributions as D
 from tripframe.operators import profiling as P
 from tripframe.operators import stats as ST
+from tripframe.sources.storage import materialize
 
 LONG_SCHEMA = "section string, item string, metric string, value_num double, value_text string"
 
 
-def raw_reports(raw: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Every profile of the landed raw lines, with each report's key."""
-    ok = D.successful_rides(raw)
-    num = X.coerce_numeric
-    fences = ST.fence_report(ok, S.RAW_MEASURES, num)
-    return {
-        "raw_schema_report": (P.schema_report(raw), ["position"]),
-        "raw_unusable_columns": (P.unusable_columns(raw), ["column_name"]),
-        "raw_missing_profile": (P.missing_profile(raw), ["column_name"]),
-        "raw_status_distribution": (D.status_distribution(raw), ["booking_status"]),
-        "raw_vehicle_distribution": (D.vehicle_distribution(raw), ["vehicle_type"]),
-        "raw_weekday_distribution": (
-            D.weekday_distribution(raw, X.parse_date("date")),
-            ["weekday"],
+def _reports(
+    df: DataFrame,
+    measures: list[str],
+    to_number: Callable[[Column], Column],
+    date: Column,
+    fare: Column,
+) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Every profile of a layer by its plain name, with the report's key."""
+    ok = D.successful_rides(df)
+    passes = (
+        lambda: materialize(df.agg(*P.column_counts(df)), "profile"),
+        lambda: materialize(ST.correlation_matrix(ok, measures, to_number), "profile"),
+        lambda: materialize(D.group_counts(df, date, fare), "profile"),
+        lambda: materialize(
+            ST.fences_of(ST.value_counts(ok, measures, to_number), measures), "profile"
         ),
-        "raw_quartiles": (fences.select(*ST.QUARTILE_COLUMNS), ["column_name"]),
-        "raw_iqr_outliers": (fences.select(*ST.IQR_COLUMNS), ["column_name"]),
-        "raw_boxplot_stats": (fences.select(*ST.BOXPLOT_COLUMNS), ["column_name"]),
-        "raw_correlation_matrix": (
-            ST.correlation_matrix(ok, S.RAW_MEASURES, num),
-            ["column_x", "column_y"],
+    )
+    with ThreadPoolExecutor(len(passes)) as side_by_side:
+        columns, matrix, groups, fences = side_by_side.map(lambda one: one(), passes)
+
+    def by(group: str, *others: Column | str) -> DataFrame:
+        return groups.where(F.col("grouped") == group).select(*D.GROUPS[group], *others)
+
+    successes = F.col("ok").alias("rides")
+    return {
+        "schema_report": (P.schema_report(df), ["position"]),
+        "unusable_columns": (P.unusable_from(columns), ["column_name"]),
+        "missing_profile": (P.missing_from(columns), ["column_name"]),
+        "status_distribution": (
+            D.status_shares(by("status", "rides"), columns.select("__rows").scalar()),
+            ["booking_status"],
         ),
-        "raw_payment_summary": (
-            D.payment_summary(ok, num("booking_value")),
+        "vehicle_distribution": (by("vehicle", "rides"), ["vehicle_type"]),
+        "weekday_distribution": (D.labelled_weekdays(by("weekday", "rides")), ["weekday"]),
+        "quartiles": (fences.select(*ST.QUARTILE_COLUMNS), ["column_name"]),
+        "iqr_outliers": (fences.select(*ST.IQR_COLUMNS), ["column_name"]),
+        "boxplot_stats": (fences.select(*ST.BOXPLOT_COLUMNS), ["column_name"]),
+        "correlation_matrix": (matrix, ["column_x", "column_y"]),
+        "payment_summary": (
+            by("payment", successes, "avg_value").where("rides > 0"),
             ["payment_method"],
         ),
-        "raw_top_routes": (D.top_routes(ok), ["pickup_location", "drop_location"]),
+        "top_routes": (
+            D.busiest(by("route", successes).where("rides > 0")),
+            ["pickup_location", "drop_location"],
+        ),
     }
 
 
+def raw_reports(raw: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Every profile of the landed raw lines, with each report's key."""
+    num = X.coerce_numeric
+    found = _reports(raw, S.RAW_MEASURES, num, X.parse_date("date"), num("booking_value"))
+    return {f"raw_{name}": report for name, report in found.items()}
+
+
 def silver_reports(trips: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
     """Every profile of the typed trips table, with each report's key."""
-    ok = D.successful_rides(trips)
-    fences = ST.fence_report(ok, S.SILVER_MEASURES)
-    return {
-        "silver_schema_report": (P.schema_report(trips), ["position"]),
-        "silver_missing_profile": (P.missing_profile(trips), ["column_name"]),
-        "silver_status_distribution": (D.status_distribution(trips), ["booking_status"]),
-        "silver_vehicle_distribution": (D.vehicle_distribution(trips), ["vehicle_type"]),
-        "silver_weekday_distribution": (
-            D.weekday_distribution(trips, F.col("date")),
-            ["weekday"],
-        ),
-        "silver_quartiles": (fences.select(*ST.QUARTILE_COLUMNS), ["column_name"]),
-        "silver_iqr_outliers": (fences.select(*ST.IQR_COLUMNS), ["column_name"]),
-        "silver_boxplot_stats": (fences.select(*ST.BOXPLOT_COLUMNS), ["column_name"]),
-        "silver_correlation_matrix": (
-            ST.correlation_matrix(ok, S.SILVER_MEASURES),
-            ["column_x", "column_y"],
-        ),
-        "silver_payment_summary": (
-            D.payment_summary(ok, F.col("booking_value")),
-            ["payment_method"],
-        ),
-        "silver_top_routes": (D.top_routes(ok), ["pickup_location", "drop_location"]),
-    }
+    found = _reports(trips, S.SILVER_MEASURES, X.as_double, F.col("date"), F.col("booking_value"))
+    del found["unusable_columns"]  # only exports have columns without use
+    return {f"silver_{name}": report for name, report in found.items()}
 
 
 def _is_numeric(dtype: T.DataType) -> bool:
