@@ -90,6 +90,29 @@ def test_packing_leaves_little_room():
     assert total / (2048 * (plan["sequence"].max() + 1)) > 0.97
 
 
+@pytest.mark.parametrize("histogram", [{100: 1000}, {1200: 100, 100: 5000}, {1: 20_000}])
+def test_equal_lengths_share_sequences(histogram):
+    plan = packing.plan_packs(histogram, 2048)
+    total = sum(n * count for n, count in histogram.items())
+    assert total / (2048 * plan["sequence_end"].max()) > 0.95
+    placed = sorted(zip(plan["length"], plan["rank"], plan["sequence_end"] - plan["sequence"], strict=True))
+    for length, count in histogram.items():
+        ranks = [(rank, n) for size, rank, n in placed if size == length]
+        assert sum(n for _, n in ranks) == count
+        assert all(a + n == b for (a, n), (b, _) in zip(ranks, ranks[1:], strict=False))
+
+
+def test_documents_are_cut_where_whole_ones_would_leave_much_room(spark):
+    docs = spark.range(60).selectExpr("id AS doc_id", "repeat('a ', 1099) AS text")
+    found = packing.pack(docs, path("word_bpe_49k.json"), with_ids=False)
+    sequences = found.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"), F.max(F.col("offset") + F.col("length")).alias("end")
+    )
+    rows = sequences.collect()
+    assert all(row["length"] == row["end"] <= 2048 for row in rows)
+    assert sum(row["length"] for row in rows) == 60 * 1100 > 0.95 * 2048 * len(rows)
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.where(F.lit(False))
     assert bpe_trie.encode(none, path("byte_bpe_50k.json")).count() == 0

@@ -11,7 +11,10 @@ RUN_CHARS = 4_000_000
 
 
 def runs(values: pa.Array) -> Iterator[list[str]]:
-    """The texts of a batch in runs of bounded length; NULL reads as empty."""
+    """The texts of a batch in runs of bounded length; NULL reads as empty.
+
+    Memory that earlier batches no longer use goes back to the system at the end, as
+    worker processes outlive a stage."""
     run: list[str] = []
     size = 0
     for value in values:
@@ -22,6 +25,7 @@ def runs(values: pa.Array) -> Iterator[list[str]]:
             run, size = [], 0
     if run:
         yield run
+    pa.default_memory_pool().release_unused()
 
 
 def structs(columns: dict[str, pa.DataType], rows: list[tuple]) -> pa.StructArray:

@@ -20,6 +20,10 @@ SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 ADDED = (*MEASURES, "base_failed", "host_failure_rate", "host_condemned", "kept")
 
+#: Hosts whose rates are sent to every executor as a whole; beyond that, documents and
+#: rates are joined by shuffling both.
+SMALL = 1_000_000
+
 
 def without(text: Column, characters: str) -> Column:
     """``text`` with all of these characters taken out."""
@@ -116,6 +120,7 @@ def judged(df: DataFrame, host: str, limit: float = 0.5) -> DataFrame:
         F.coalesce(F.avg(rate), F.lit(0.0)).alias("mean"),
         F.coalesce(F.var_samp(rate), F.lit(0.0)).alias("spread"),
         F.coalesce(F.avg(1 / F.col("__n")), F.lit(0.0)).alias("chance"),
+        F.count(F.lit(1)).alias("hosts"),
     ).first()
     mean = min(max(seen["mean"], 1e-3), 1 - 1e-3)
     noise = mean * (1 - mean)
@@ -126,6 +131,8 @@ def judged(df: DataFrame, host: str, limit: float = 0.5) -> DataFrame:
             "host_failure_rate"
         ),
     )
+    if seen["hosts"] <= SMALL:  # documents and their texts then stay where they are
+        rates = F.broadcast(rates)
     return (
         df.join(rates, F.col(host) == F.col("__host"), "left")
         .drop("__host")

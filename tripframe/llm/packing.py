@@ -11,7 +11,9 @@ back by rank: the k-th piece of a length takes the k-th place planned for it.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from array import array
 from collections import defaultdict
@@ -32,6 +34,10 @@ from tripframe.sources.storage import materialize
 #: Words remembered per worker, and the longest one worth remembering.
 CACHE_WORDS, CACHE_BYTES = 200_000, 48
 
+#: Small letters that the tokenizer takes as they are, up to the punctuation after them.
+#: It cuts words there, so either part has ids of its own.
+PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-&(-/:-@[-`{-~]*)")
+
 #: Words encoded together; the tokenizer's results take much more room than the ids.
 TOGETHER = 10_000
 
@@ -53,9 +59,17 @@ class WordEncoder:
     def __init__(self, tokenizer_json: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        # for single runs of plain letters, which need no cutting and no changes
+        spec = json.loads(tokenizer_json) | {"normalizer": None, "post_processor": None}
+        spec["pre_tokenizer"] = {
+            "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False
+        }
+        self.letters = Tokenizer.from_str(json.dumps(spec))
+        for tokenizer in (self.tokenizer, self.letters):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -66,15 +80,8 @@ class WordEncoder:
             cut.append((data if b"<|" in data else data.lower()).split())
         if len(self.known) >= CACHE_WORDS:
             self.known.clear()
-        new = list({word for words in cut for word in words}.difference(self.known))
-        for start in range(0, len(new), TOGETHER):
-            part = new[start : start + TOGETHER]
-            found = self.tokenizer.encode_batch_fast(
-                [word.decode() for word in part], add_special_tokens=False
-            )
-            self.known.update(
-                (word, array("I", x.ids).tobytes()) for word, x in zip(part, found, strict=True)
-            )
+        new = {word for words in cut for word in words}.difference(self.known)
+        self.known.update(self.encode_words(new))
         encoded = [b"".join(map(self.known.__getitem__, words)) for words in cut]
         for word in new:
             if len(word) > CACHE_BYTES:
@@ -82,6 +89,32 @@ class WordEncoder:
         return encoded
 
 
+    def encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of each word; plain letters that stand in many words are encoded once."""
+        if len(self.parts) >= CACHE_WORDS:
+            self.parts = {b"": b""}
+        parts, encoded = self.parts, {}
+        plain, others = [], set()
+        for word in words:
+            if found := PLAIN.fullmatch(word):
+                plain.append(found.groups())
+            else:
+                others.add(word)
+        self.ids(self.letters, {letters for letters, _ in plain}.difference(parts), parts)
+        self.ids(self.tokenizer, {end for _, end in plain}.difference(parts), parts)
+        self.ids(self.tokenizer, others, encoded)
+        encoded.update((letters + end, parts[letters] + parts[end]) for letters, end in plain)
+        return encoded
+
+    @staticmethod
+    def ids(tokenizer: Tokenizer, words: set[bytes], into: dict[bytes, bytes]) -> None:
+        words = list(words)
+        for start in range(0, len(words), TOGETHER):
+            part = words[start : start + TOGETHER]
+            found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            into.update((w, array("I", x.ids).tobytes()) for w, x in zip(part, found, strict=True))
+
+
 @lru_cache(maxsize=1)
 def encoder_for(tokenizer_json: bytes) -> WordEncoder:
     """One encoder per worker process, kept from task to task."""
@@ -145,12 +178,15 @@ def plan_packs(histogram: dict[int, int], size: int) -> dict[str, np.ndarray]:
         left = histogram[length]
         while left:
             free = max((f for f in room if room[f]), default=0)
-            if free < length:
-                free, pattern, packs = size, (), left
-            else:
-                pattern, packs = room[free].popitem()
-                if packs > left:
-                    room[free][pattern] = packs - left
+            if free < length:  # as many pieces as fit go into each new pack
+                each = size // length
+                for pieces, packs in ((each, left // each), (left % each, 1)):
+                    if pieces and packs:
+                        room[size - pieces * length][(length,) * pieces] = packs
+                break
+            pattern, packs = room[free].popitem()
+            if packs > left:
+                room[free][pattern] = packs - left
             placed = min(packs, left)
             longer, after = (*pattern, length), room[free - length]
             after[longer] = after.get(longer, 0) + placed
@@ -162,12 +198,12 @@ def plan_packs(histogram: dict[int, int], size: int) -> dict[str, np.ndarray]:
         for pattern, packs in patterns.items():
             offset = 0
             for length in pattern:
-                places.append((length, taken[length], first, offset))
+                places.append((length, taken[length], first, offset, first + packs))
                 taken[length] += packs
                 offset += length
             first += packs
-    names = ("length", "rank", "sequence", "offset")
-    table = np.array(sorted(places), np.int64).reshape(-1, 4)
+    names = ("length", "rank", "sequence", "offset", "sequence_end")
+    table = np.array(sorted(places), np.int64).reshape(-1, len(names))
     return dict(zip(names, table.T, strict=True))
 
 
@@ -176,6 +212,13 @@ RANK_BITS = 44
 
 PLACED = ("sequence_id", "offset")
 
+#: Share of padding at most. Where whole documents leave more, as when all have a little
+#: over half a sequence, they are cut into shorter pieces.
+PADDING = 0.05
+
+#: Counts of pieces per task and length that are sent to every executor as a whole.
+SMALL = 1_000_000
+
 
 def pack(
     df: DataFrame,
@@ -191,27 +234,35 @@ def pack(
     (tokens of the document before it), ``length``, ``ids_crc32``,
     ``doc_tokens`` (with the end token), with ``with_ids`` the ``ids``
     themselves, and its place: ``sequence_id`` and ``offset``. A sequence has no
-    gaps before its last token.
+    gaps before its last token. Documents are cut only where they are longer than a
+    sequence, unless more than ``PADDING`` of all room would stay empty.
 
     A NULL or empty text is the end token alone. Repeated rows are packed once
     each, an empty table gives no rows, and columns of ``df`` named like a new
     one are dropped.
     """
-    pieces = materialize(
-        cut_pieces(df, tokenizer_path, text, size, end_id, with_ids), "pieces"
-    )
-    counted = pieces.groupBy("task", "length").agg(F.count(F.lit(1)).alias("n"))
+    for cut in (size, size // 2, size // 4, size // 8):
+        pieces = materialize(
+            cut_pieces(df, tokenizer_path, text, max(1, cut), end_id, with_ids), "pieces"
+        )
+        counted = materialize(
+            pieces.groupBy("task", "length").agg(F.count(F.lit(1)).alias("n")), "piece-counts"
+        )
+        totals = counted.groupBy("length").agg(F.sum("n").alias("n")).collect()
+        histogram = {row["length"]: row["n"] for row in totals}
+        plan = plan_packs(histogram, size)
+        tokens = sum(length * n for length, n in histogram.items())
+        sequences = int(plan["sequence_end"].max(initial=0))
+        if tokens >= (1 - PADDING) * size * sequences or sequences == -(-tokens // size):
+            break
     before = Window.partitionBy("length").orderBy("task").rowsBetween(
         Window.unboundedPreceding, -1
     )
     starts = counted.select(
         "task", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__first")
     )
-    histogram = {
-        row["length"]: row["n"]
-        for row in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    plan = plan_packs(histogram, size)
+    if counted.count() <= SMALL:  # pieces and their ids then stay where they are
+        starts = F.broadcast(starts)
     keys = (plan["length"] << RANK_BITS) + plan["rank"]
 
     @F.arrow_udf("sequence_id long, offset long")
