@@ -45,7 +45,7 @@ def booking_id_repeats(raw: DataFrame) -> DataFrame:
 
 
 @F.pandas_udf(T.StringType())
-def _normalized_name(values: pd.Series) -> pd.Series:
+def normalized_name(values: pd.Series) -> pd.Series:
     """Unicode NFC form, outer white space removed, lower-cased."""
     return values.str.normalize("NFC").str.strip().str.lower()
 
@@ -60,7 +60,7 @@ def location_spelling_variants(raw: DataFrame) -> DataFrame:
     """
     return (
         _spelling_counts(raw)
-        .withColumn("normalized_name", _normalized_name("spelling"))
+        .withColumn("normalized_name", normalized_name("spelling"))
         .groupBy("normalized_name")
         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("occurrences").alias("occurrences"))
         .where(F.col("spellings") >= 2)
@@ -83,7 +83,7 @@ def canonical_place_names(df: DataFrame) -> DataFrame:
     One row per distinct spelling; the window runs over the spellings of one
     form, which are few however many lines use them.
     """
-    counted = _spelling_counts(df).withColumn("normalized_name", _normalized_name("spelling"))
+    counted = _spelling_counts(df).withColumn("normalized_name", normalized_name("spelling"))
     best = Window.partitionBy("normalized_name").orderBy(F.desc("occurrences"), F.asc("spelling"))
     return counted.select(
         "spelling",

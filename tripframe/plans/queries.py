@@ -8,6 +8,8 @@ return the table read back).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,12 @@ from tripframe.functions import expressions as X
 from tripframe.operators import approx as A
 from tripframe.operators import cleaning as C
 from tripframe.operators import distributions as D
+from tripframe.operators import forecast as FO
 from tripframe.operators import history as H
 from tripframe.operators import models as M
 from tripframe.operators import profiling as P
 from tripframe.operators import quality as Q
+from tripframe.operators import star as SR
 from tripframe.operators import stats as ST
 from tripframe.operators import trips as TR
 from tripframe.plans import profile as PR
@@ -451,3 +455,15 @@ def booking_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     was valid; read back."""
     lines = _raw(spark, data_dir).select(*S.RAW_COLUMNS).union(_corrections(spark, data_dir))
     return materialize(H.version_history(lines), "booking-history")
+
+
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the trips as a fact table with four dimensions, and return the facts
+    joined to the names of their members."""
+    return SR.named_facts(SR.star_schema(_trips(spark, data_dir)))
+
+
+def pickup_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected bookings per pickup place, weekday and hour in the last quarter of
+    2024, learned from the bookings before it."""
+    return FO.pickup_demand(_raw(spark, data_dir), until=dt.date(2024, 10, 1))
