@@ -14,8 +14,6 @@ from tripframe.operators import forecast
 from tripframe.operators.star import DETAILS, DIMENSIONS, FIGURES
 from tripframe.plans import queries as Q
 
-from conftest import data_root
-
 
 def form(text):
     return None if text is None else unicodedata.normalize("NFC", text).strip().lower()
@@ -23,7 +21,7 @@ def form(text):
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_facts_keep_every_trip_and_name_members_by_their_usual_spelling(spark, tables):
-    folder = os.path.join(data_root(), tables)
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     kept = {}
     for row in spark.read.parquet(f"{folder}/road_trips.parquet").collect():
         values = tuple(row[c] for c in S.SILVER_VALUE_COLUMNS)
@@ -48,7 +46,7 @@ def test_facts_keep_every_trip_and_name_members_by_their_usual_spelling(spark, t
 
 
 def test_forecast_totals_come_near_the_bookings_of_the_next_quarter(spark):
-    folder = os.path.join(data_root(), "sf0.01")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     start, end = dt.date(2024, 10, 1), dt.date(2024, 12, 31)
     rows = Q.pickup_demand_forecast(spark, folder).collect()
     places = {row["place"] for row in rows}
