@@ -1,6 +1,7 @@
 """Archives and address filters on small made-up pages."""
 
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -44,6 +45,22 @@ def test_archives_tell_a_damaged_payload(spark):
     assert found["1"]["digest"] == found["2"]["digest"] == hashlib.sha1(wrong.encode()).hexdigest()
 
 
+def test_archives_have_all_fields_and_are_read_in_any_order_of_them(spark):
+    folder, moved = fresh_location(spark, "warc"), fresh_location(spark, "warc")
+    rows = [(i, "http://a.example.com", "a" * 2000) for i in (1, 2)] + [(3, None, "short")]
+    warc.write(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), folder)
+    archive = spark.read.text(folder, wholetext=True)
+    text = archive.first()["value"]
+    assert len(re.findall(r"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", text)) == 3
+    assert text.count("WARC-Profile: " + warc.SAME_PAYLOAD) == text.count("WARC-Type: revisit") == 1
+    # made up for the test: the type comes after the id, and names are in small letters
+    swapped = F.regexp_replace("value", r"(WARC-Type: \w+)\r\n(WARC-Record-ID: [^\r]+)", "$2\r\n$1")
+    small = F.replace(swapped, F.lit("Content-Length:"), F.lit("content-length:"))
+    archive.select(small).write.option("lineSep", "\n").text(moved)
+    found = [{(r["key"], r["record_type"], r["digest"]) for r in warc.read(spark, f).collect()} for f in (folder, moved)]
+    assert len(found[0]) == 3 and found[0] == found[1]
+
+
 def test_lists_hold_from_addition_to_removal(spark):
     entries = spark.createDataFrame(
         [

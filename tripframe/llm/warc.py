@@ -20,6 +20,9 @@ MAGIC, END = "WARC/1.1\r\n", "\r\n\r\n"
 #: Payloads shorter than this are always written in full.
 LEAST_SHARED = 1000
 
+#: What a revisit has in common with the record it names.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 #: The payload in the bytes that follow a record's magic line.
 PAYLOAD = f"substring(bytes, head + {len(END) + 1}, content)"
 
@@ -32,7 +35,9 @@ def write(
     Of equal payloads of ``LEAST_SHARED`` bytes or more, the row with the largest
     key holds the payload and the others are revisits that name it. NULL payloads
     are empty, NULL addresses are left out. ``key`` must be unique and not NULL.
+    Records are dated by the start of the write.
     """
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     rows = df.select(
         F.col(key).cast("string").alias("key"),
         F.col(key).alias("order"),
@@ -53,6 +58,7 @@ def write(
         "\r\n",
         F.when(revisit, "WARC-Type: revisit").otherwise("WARC-Type: response"),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), "key", F.lit(">")),
+        F.date_format(now, "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.concat(F.lit("WARC-Target-URI: "), "url"),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
         F.concat(F.lit("X-Payload-Length: "), "size"),
@@ -60,6 +66,7 @@ def write(
             revisit,
             F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">")),
         ),
+        F.when(revisit, f"WARC-Profile: {SAME_PAYLOAD}"),
         F.concat(F.lit("Content-Length: "), F.when(revisit, 0).otherwise(F.col("size"))),
     )
     record = F.concat(
@@ -69,8 +76,8 @@ def write(
 
 
 def field(name: str) -> Column:
-    """A header field of a candidate, NULL where it is missing."""
-    found = F.regexp_extract("header", rf"(?:^|\r\n){name}: ([^\r\n]*)", 1)
+    """A header field of a candidate, in any case and order, NULL where it is missing."""
+    found = F.regexp_extract("header", rf"(?i)(?:^|\r\n){name}:[ \t]*([^\r\n]*)", 1)
     return F.when(found != "", found)
 
 
@@ -96,7 +103,7 @@ def pieces(spark, folder: str) -> DataFrame:
             F.col("value").cast("binary").alias("bytes"),
             F.substring_index("value", END, 1).alias("header"),
         )
-        .withColumn("header", F.when(F.col("header").startswith("WARC-Type: "), F.col("header")))
+        .withColumn("header", F.when(F.col("header").rlike(r"(?i)(?:^|\r\n)WARC-Type:"), F.col("header")))
         .withColumns(
             {
                 "content": field("Content-Length").try_cast("int"),
