@@ -6,13 +6,18 @@ The join is on groups: documents with equal sets count once, and sets with
 identical prefixes and size form one group whose prefix is indexed once. Pairs of
 groups are filtered by size, and their members are then verified exactly.
 
-Members that are already connected need no further comparison. A first round
-verifies one chain through each group and prefix entry, which connects groups of
-copies with few comparisons; a second verifies all remaining pairs.
+Every set also has a parity bitmap: each member flips one of 1024 bits. Two
+bitmaps never differ in more bits than the sets do in members, so most pairs that
+only share a passage are ruled out where they meet, without losing a link.
+
+Members that are already connected need no further comparison. Two rounds compare
+the groups that share a prefix entry with one hub among them, which connects large
+groups of copies with few comparisons; a last round takes all remaining pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +35,14 @@ SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 #: Bound on the shingles remembered as common; it only affects speed.
 COMMON = 1 << 20
 
+#: Counters that a task finds common shingles with, and the shingles counted before
+#: they start anew, so that few of them share a counter.
+COUNTERS = 1 << 24
+COUNTED = 1 << 22
+
+#: Bits of a parity bitmap.
+BITS = 1024
+
 _random = np.random.default_rng(11)
 LETTER = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 PLACE = _random.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
@@ -69,21 +82,39 @@ def shingles(text: str, size: int = 5) -> np.ndarray:
     return np.unique(mixed(total))
 
 
+def parity(found: np.ndarray) -> np.ndarray:
+    """The parity bitmap of a set as 64-bit numbers."""
+    flips = np.bincount((found % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def common_shingles(df: DataFrame, text: str, size: int) -> np.ndarray:
     """Shingles that many different texts share, at most ``COMMON`` of them.
 
     They come last in prefixes, so that passages found everywhere make few
-    candidates. Tasks report what several texts of one run share.
+    candidates. Tasks report what at least four of some thousand texts share.
     """
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros(COUNTERS, np.uint16)
+        counted = 0
         for batch in batches:
             for texts in runs(batch.column(0)):
                 sets = [shingles(t, size) for t in set(texts)]
                 found, n = np.unique(np.concatenate(sets), return_counts=True)
+                at = (found % np.uint64(COUNTERS)).astype(np.int64)
+                before = counters[at]
+                now = np.minimum(before + n, 60_000)
+                counters[at] = now
+                n = np.where(before < 4, now, n)  # earlier ones were not reported yet
+                often = now >= 4
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[n > 2].view(np.int64)), pa.array(n[n > 2])], ["h", "n"]
+                    [pa.array(found[often].view(np.int64)), pa.array(n[often])], ["h", "n"]
                 )
+                counted += len(found)
+                if counted > COUNTED:
+                    counters[:] = 0
+                    counted = 0
 
     most = (
         df.select(text)
@@ -100,12 +131,12 @@ def common_shingles(df: DataFrame, text: str, size: int) -> np.ndarray:
 
 
 def with_sets(df: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Per row: key, set size ``n``, two hashes of the set, and its prefix."""
+    """Per row: key, set size ``n``, two hashes of the set, its prefix and bitmap."""
     common = common_shingles(df, text, size)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, one, two, prefixes = [], [], [], []
+            n, one, two, prefixes, bits = [], [], [], [], []
             for texts in runs(batch.column(1)):
                 for value in texts:
                     found = shingles(value, size)
@@ -117,6 +148,7 @@ def with_sets(df: DataFrame, key: str, text: str, size: int, percent: int) -> Da
                     late = common[at] == found
                     order = np.concatenate([found[~late], found[late]])
                     prefixes.append(order[:keep].view(np.int64))
+                    bits.append(parity(found))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -124,12 +156,30 @@ def with_sets(df: DataFrame, key: str, text: str, size: int, percent: int) -> Da
                     pa.array(np.array(one, np.uint64).view(np.int64)),
                     pa.array(np.array(two, np.uint64).view(np.int64)),
                     pa.array(prefixes, pa.list_(pa.int64())),
+                    pa.array(bits, pa.list_(pa.int64())),
                 ],
-                ["id", "n", "one", "two", "prefix"],
+                ["id", "n", "one", "two", "prefix", "bits"],
             )
 
     return df.select(F.col(key).cast("long").alias("id"), text).mapInArrow(
-        rows, "id long, n long, one long, two long, prefix array<long>"
+        rows, "id long, n long, one long, two long, prefix array<long>, bits array<long>"
+    )
+
+
+def differing(one: str, other: str) -> str:
+    """SQL for the number of bits in which two bitmaps differ."""
+    return " + ".join(f"bit_count({one}[{i}] ^ {other}[{i}])" for i in range(BITS // 64))
+
+
+def may_be_similar(x: str, y: str, percent: int) -> str:
+    """SQL that is false for two groups only if no member of one is similar to any
+    of the other. Both have a size ``n``, the bitmap ``bits`` of one member, and
+    ``radius``, the most bits in which another member's differs from it."""
+    both = f"({x}.n + {y}.n)"
+    allowed = f"{both} - 2 * ceil({percent} * {both} / {100 + percent})"
+    return (
+        f"100 * least({x}.n, {y}.n) >= {percent} * greatest({x}.n, {y}.n)"
+        f" AND {differing(f'{x}.bits', f'{y}.bits')} <= {allowed} + {x}.radius + {y}.radius"
     )
 
 
@@ -143,8 +193,7 @@ def promising(meetings: DataFrame, percent: int) -> DataFrame:
     needed = F.ceil(percent * (F.col("n_g") + F.col("n_h")) / (100 + percent))
     rest = F.ceil(percent * F.greatest("n_g", "n_h") / 100) - 1
     return (
-        meetings.where(100 * F.least("n_g", "n_h") >= percent * F.greatest("n_g", "n_h"))
-        .groupBy("g", "h", "n_g", "n_h")
+        meetings.groupBy("g", "h", "n_g", "n_h")
         .agg(F.count(F.lit(1)).alias("shared"))
         .where(F.col("shared") >= needed - rest)
         .select("g", "h")
@@ -184,6 +233,91 @@ def verified(
     )
 
 
+def with_radius(members: DataFrame) -> DataFrame:
+    """One row per group: size, its first member's bitmap, and the most bits in
+    which another member's bitmap differs from that."""
+    centres = members.where("id = group").select("group", "n", "bits")
+    others = members.where("id != group").select("group", F.col("bits").alias("other"))
+    radius = (
+        others.join(centres, "group")
+        .groupBy("group")
+        .agg(F.max(F.expr(differing("bits", "other"))).alias("radius"))
+    )
+    return materialize(
+        centres.join(radius, "group", "left").withColumn("radius", F.coalesce("radius", F.lit(0)))
+    )
+
+
+def meeting_places(groups: DataFrame, percent: int) -> DataFrame:
+    """The prefix entries that several groups share, a row for each group.
+
+    Sizes fall into bands so wide that similar sets are in the same or in
+    neighbouring ones. ``hub`` is one group of the same entry and band, another one
+    for each entry.
+    """
+    width = math.log(100 / percent) + 0.001
+    entries = groups.select(
+        F.col("id").alias("group"),
+        "n",
+        F.floor(F.log("n") / width).alias("band"),
+        F.explode("prefix").alias("entry"),
+    )
+    mixed_up = Window.partitionBy("entry", "band").orderBy(F.xxhash64("entry", "group"))
+    return materialize(
+        entries.withColumn("hub", F.first("group").over(mixed_up))
+        .withColumn("company", F.count(F.lit(1)).over(Window.partitionBy("entry")))
+        .where("company > 1")
+        .drop("company")
+    )
+
+
+def with_components(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members with the smallest id that the links connect them to."""
+    return materialize(
+        members.join(connected(links), "id", "left").withColumn(
+            "component", F.coalesce("component", "id")
+        )
+    )
+
+
+def remaining(
+    entries: DataFrame, groups: DataFrame, known: DataFrame, percent: int
+) -> DataFrame:
+    """All pairs (a, b) of members not connected yet that may still be similar."""
+    spans = materialize(
+        known.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    )
+    ends = entries.select("entry", "band", "group").join(spans, "group")
+    undecided = (
+        ends.groupBy("entry")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .where("low != high")
+        .select("entry")
+    )
+    ends = materialize(ends.join(undecided, "entry", "left_semi").join(groups, "group"))
+    x = ends.alias("x")
+    # the larger set of a pair is in the smaller one's band or in the next
+    y = ends.withColumn("band", F.explode(F.array("band", F.col("band") - 1))).alias("y")
+    meetings = x.join(
+        y,
+        F.expr(
+            "x.entry = y.entry AND x.band = y.band"
+            " AND (x.n < y.n OR x.n = y.n AND x.group < y.group)"
+            " AND NOT (x.low = x.high AND y.low = y.high AND x.low = y.low)"
+            f" AND {may_be_similar('x', 'y', percent)}"
+        ),
+    ).selectExpr("x.group AS g", "y.group AS h", "x.n AS n_g", "y.n AS n_h")
+    inside = spans.where("low != high").select(F.col("group").alias("g"), F.col("group"))
+    pairs = promising(meetings, percent).union(inside)
+    allowed = f"n + m - 2 * ceil({percent} * (n + m) / {100 + percent})"
+    one = known.selectExpr("group AS g", "id AS a", "component AS c", "n", "bits")
+    two = known.selectExpr("group AS h", "id AS b", "component AS d", "n AS m", "bits AS other")
+    rest = pairs.join(one, "g").join(two, "h")
+    return rest.where(f"c != d AND {differing('bits', 'other')} <= {allowed}").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    )
+
+
 def near_duplicates(
     df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -199,52 +333,44 @@ def near_duplicates(
     alike = ["n", "one", "two"]
     classes = materialize(sets.where("n > 0").groupBy(*alike).agg(F.min("id").alias("class")))
     single = sets.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
-    grouped = single.select("id", "n", "prefix", F.xxhash64("prefix").alias("p"))
-    groups = grouped.groupBy("n", "p").agg(F.min("id").alias("group"))
+    grouped = single.withColumn("p", F.xxhash64("prefix"))
+    same = grouped.groupBy("n", "p").agg(F.min("id").alias("group"))
     members = materialize(
-        grouped.select("id", "n", "p").join(groups, ["n", "p"]).select("id", "n", "group")
-    )
-    entries = grouped.join(groups.select(F.col("group").alias("id")), "id", "left_semi").select(
-        F.col("id").alias("group"), "n", F.explode("prefix").alias("entry")
+        grouped.select("id", "n", "p", "bits").join(same, ["n", "p"]).drop("p")
     )
-    along = Window.partitionBy("entry").orderBy("n", "group")
-    chained = entries.select(
-        "*",
-        F.lag("group").over(along).alias("before"),
-        F.lag("n").over(along).alias("n_before"),
-        F.lead("group").over(along).alias("after"),
+    groups = with_radius(members)
+    entries = meeting_places(
+        grouped.join(same.select(F.col("group").alias("id")), "id", "left_semi"), percent
     )
-    entries = materialize(chained.where("before IS NOT NULL OR after IS NOT NULL"))
 
-    chain = entries.where("before IS NOT NULL").selectExpr(
-        "least(group, before) AS g",
-        "greatest(group, before) AS h",
-        "if(group < before, n, n_before) AS n_g",
-        "if(group < before, n_before, n) AS n_h",
+    x, y = groups.alias("x"), groups.alias("y")
+    stars = materialize(
+        entries.where("group != hub")
+        .select("group", "hub")
+        .distinct()
+        .join(x, "group")
+        .join(y, F.expr(f"hub = y.group AND {may_be_similar('x', 'y', percent)}"))
+        .selectExpr("x.group AS g", "hub AS h", f"{differing('x.bits', 'y.bits')} AS distance")
     )
-    first = promising(chain, percent).union(members.where("id != group").select("group", "id"))
+    nearest = stars.groupBy("g").agg(F.min_by("h", "distance").alias("h"))
+    first = nearest.union(members.where("id != group").select("group", "id"))
     links = verified(first.toDF("a", "b"), df, key, text, size, percent)
-    known = materialize(
-        members.join(connected(links), "id", "left").withColumn(
-            "component", F.coalesce("component", "id")
-        )
+    known = with_components(members, links)
+    centres = known.where("id = group")
+    bridges = (
+        stars.join(centres.select(F.col("id").alias("g"), F.col("component").alias("c")), "g")
+        .join(centres.select(F.col("id").alias("h"), F.col("component").alias("d")), "h")
+        .where("c != d")
+        .groupBy(F.least("c", "d"), F.greatest("c", "d"))
+        .agg(F.min_by(F.struct("g", "h"), "distance").alias("pair"))
+        .select("pair.g", "pair.h")
     )
-    spans = materialize(
-        known.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    )
-    ends = entries.select("entry", "n", "group").join(spans, "group")
-    x, y = ends.alias("x"), ends.alias("y")
-    apart = "NOT (x.low = x.high AND y.low = y.high AND x.low = y.low)"
-    meetings = x.join(y, F.expr(f"x.entry = y.entry AND x.group < y.group AND {apart}")).selectExpr(
-        "x.group AS g", "y.group AS h", "x.n AS n_g", "y.n AS n_h"
+    links = links.union(verified(bridges.toDF("a", "b"), df, key, text, size, percent))
+    known = with_components(members, links)
+
+    links = links.union(
+        verified(remaining(entries, groups, known, percent), df, key, text, size, percent)
     )
-    inside = spans.where("low != high").select(F.col("group").alias("g"), F.col("group"))
-    pairs = promising(meetings, percent).union(inside)
-    one = known.select(F.col("group").alias("g"), F.col("id").alias("a"), F.col("component").alias("c"))
-    two = known.select(F.col("group").alias("h"), F.col("id").alias("b"), F.col("component").alias("d"))
-    rest = pairs.join(one, "g").join(two, "h").where("c != d")
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = links.union(verified(rest, df, key, text, size, percent))
     found = sets.select("id", *alike).join(classes, alike, "left")
     components = connected(links).withColumnRenamed("id", "class")
     return found.join(components, "class", "left").select(
