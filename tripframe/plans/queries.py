@@ -17,12 +17,15 @@ from tripframe import schema as S
 from tripframe.functions import expressions as X
 from tripframe.operators import approx as A
 from tripframe.operators import cleaning as C
+from tripframe.operators import daily_summaries as DS
+from tripframe.operators import demand as DM
 from tripframe.operators import distributions as D
 from tripframe.operators import forecast as FO
 from tripframe.operators import history as H
 from tripframe.operators import models as M
 from tripframe.operators import profiling as P
 from tripframe.operators import quality as Q
+from tripframe.operators import restatement as RE
 from tripframe.operators import star as SR
 from tripframe.operators import stats as ST
 from tripframe.operators import trips as TR
@@ -467,3 +470,25 @@ def pickup_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected bookings per pickup place, weekday and hour in the last quarter of
     2024, learned from the bookings before it."""
     return FO.pickup_demand(_raw(spark, data_dir), until=dt.date(2024, 10, 1))
+
+
+def rolling_active_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one summary per day, and return for each date the trips, estimated
+    riders and fare quartiles of the four weeks that end with it."""
+    summaries = materialize(DS.summarize_days(_trips(spark, data_dir)), "daily-summaries")
+    return DS.rolling(summaries)
+
+
+def revenue_restatement_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful rides and revenue per month as first landed and as corrected."""
+    return RE.restatement_by_month(_raw(spark, data_dir), _corrections(spark, data_dir))
+
+
+def unmet_ride_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wishes for a ride per place and hour, served at once, later or never."""
+    return DM.unmet_ride_demand(_raw(spark, data_dir))
+
+
+def pickup_zone_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most riders that waited at each place at once, and when."""
+    return DM.pickup_zone_peaks(_trips(spark, data_dir))
