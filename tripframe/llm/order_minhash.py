@@ -30,17 +30,34 @@ CASE WHEN size(array_distinct(__runs)) = size(__runs)
         j -> struct(if(j = b, s[j].v, xxhash64(s[j].v, j - b)) AS v, s[j].i AS i))))))))
 END"""
 
-#: The two minimal runs of a text under hash function f, in text order.
+#: Low bits that hold a run's place. No text has more words than they can count.
+PLACE_BITS = 28
+PLACE = f"{(1 << PLACE_BITS) - 1}L"
+
+#: Each hash function orders the runs by how far their hash lies above its start, going
+#: round after the greatest number. The starts lie evenly among all 64-bit numbers.
+STARTS = [((f << 64) // PAIRS - (1 << 63)) >> PLACE_BITS << PLACE_BITS for f in range(PAIRS)]
+STARTS_SQL = ", ".join(f"CAST('{start}' AS BIGINT)" for start in STARTS)
+
+#: Run hashes in order, their low bits replaced by the run's place in the list.
+SORTED = f"""
+sort_array(transform(__numbered, (r, i) ->
+  shiftleft(shiftright(r.v, {PLACE_BITS}), {PLACE_BITS}) | CAST(i AS BIGINT)))"""
+
+#: The two minimal runs of a text under each hash function, in text order: the two that
+#: follow its start. One sort of runs and starts together finds them for all functions.
 DRAWN = f"""
-transform(sequence(1, {PAIRS}), f -> element_at(transform(
-  array(transform(__values, v -> xxhash64(v, f))),
-  t -> element_at(transform(array(array_min(t)), one -> element_at(transform(
-    array(struct(
-      get(__numbered, int(array_position(t, one)) - 1) AS a,
-      get(__numbered, int(array_position(t, array_min(array_remove(t, one)))) - 1) AS b)),
-    p -> CASE WHEN p.b IS NULL THEN xxhash64(p.a.v, f)
-      WHEN p.a.i < p.b.i THEN xxhash64(p.a.v, p.b.v, f)
-      ELSE xxhash64(p.b.v, p.a.v, f) END), 1)), 1)), 1))"""
+element_at(transform(array({SORTED}), s -> element_at(transform(
+  array(sort_array(concat(s, array({STARTS_SQL})))),
+  mixed -> transform(array({STARTS_SQL}), (start, f) -> element_at(transform(
+    array(int(array_position(mixed, start)) - 1 - f),
+    below -> element_at(transform(
+      array(struct(
+        __numbered[int(s[below % size(s)] & {PLACE})] AS a,
+        __numbered[int(s[(below + 1) % size(s)] & {PLACE})] AS b)),
+      p -> CASE WHEN size(s) = 1 THEN xxhash64(p.a.v, f)
+        WHEN p.a.i < p.b.i THEN xxhash64(p.a.v, p.b.v, f)
+        ELSE xxhash64(p.b.v, p.a.v, f) END), 1)), 1))), 1)), 1)"""
 
 
 def fingerprint(df: DataFrame, text: str = "text") -> DataFrame:
@@ -61,14 +78,13 @@ def fingerprint(df: DataFrame, text: str = "text") -> DataFrame:
             ),
         )
         .withColumn("__numbered", F.expr(NUMBERED))
-        .withColumn("__values", F.col("__numbered.v"))
         .withColumn(
             "fingerprint",
             F.array_join(
                 F.transform(F.expr(DRAWN), lambda h: F.lpad(F.hex(h), 16, "0")), ""
             ),
         )
-        .drop("__words", "__runs", "__numbered", "__values")
+        .drop("__words", "__runs", "__numbered")
     )
 
 

@@ -124,6 +124,7 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     is replaced by the start of the next document, and how alike the
     fingerprints of the document, its copy and the next document are."""
     docs = texts(spark, data_dir).withColumn("text", F.coalesce("text", F.lit("")))
+    dealt = docs.repartition("doc_id")  # one shuffle of the texts serves both joins below
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = materialize(
         surrogate_key(
@@ -141,7 +142,7 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = order.join(after, "place").select(
         "doc_id", "next_id", F.floor(F.col("n_chars") / 4).cast("int").alias("cut")
     )
-    heads = docs.join(
+    heads = dealt.join(
         pairs.select(F.col("doc_id").alias("before"), F.col("next_id").alias("doc_id"), "cut"),
         "doc_id",
     ).select(
@@ -150,7 +151,7 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "cut",
         F.left("text", F.col("cut")).alias("head"),
     )
-    edited = docs.join(heads, "doc_id").withColumn(
+    edited = dealt.join(heads, "doc_id").withColumn(
         "edited", F.concat(F.left("text", F.length("text") - F.col("cut")), "head")
     )
     marked = materialize(
