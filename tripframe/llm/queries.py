@@ -124,7 +124,6 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     is replaced by the start of the next document, and how alike the
     fingerprints of the document, its copy and the next document are."""
     docs = texts(spark, data_dir).withColumn("text", F.coalesce("text", F.lit("")))
-    dealt = docs.repartition("doc_id")  # one shuffle of the texts serves both joins below
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = materialize(
         surrogate_key(
@@ -142,7 +141,7 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = order.join(after, "place").select(
         "doc_id", "next_id", F.floor(F.col("n_chars") / 4).cast("int").alias("cut")
     )
-    heads = dealt.join(
+    heads = docs.join(
         pairs.select(F.col("doc_id").alias("before"), F.col("next_id").alias("doc_id"), "cut"),
         "doc_id",
     ).select(
@@ -151,7 +150,7 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "cut",
         F.left("text", F.col("cut")).alias("head"),
     )
-    edited = dealt.join(heads, "doc_id").withColumn(
+    edited = docs.join(heads, "doc_id").withColumn(
         "edited", F.concat(F.left("text", F.length("text") - F.col("cut")), "head")
     )
     marked = materialize(
@@ -160,28 +159,20 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
             "next_id",
             F.length("text").cast("long").alias("n_chars"),
             F.sha2("edited", 256).alias("edited_sha256"),
-            F.explode(
-                F.array(
-                    F.struct(F.lit(False).alias("copy"), F.col("text")),
-                    F.struct(F.lit(True).alias("copy"), F.col("edited").alias("text")),
-                )
-            ).alias("version"),
+            "text",
+            "edited",
         )
-        .select("*", "version.*")
-        .transform(order_minhash.fingerprint)
-        .drop("version", "text")
+        .transform(order_minhash.fingerprint, "edited")
+        .withColumnRenamed("fingerprint", "edited_fingerprint")
+        .transform(order_minhash.fingerprint, "text")
+        .drop("text", "edited")
     )
-    own = marked.where(~F.col("copy"))
-    copies = marked.where("copy").select(
-        "doc_id", F.col("fingerprint").alias("edited_fingerprint")
-    )
-    others = own.select(
+    others = marked.select(
         F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint")
     )
     like = order_minhash.likeness
     return (
-        own.join(copies, "doc_id")
-        .join(others, "next_id")
+        marked.join(others, "next_id")
         .select(
             "doc_id",
             "n_chars",
