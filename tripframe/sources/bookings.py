@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tripframe import schema as S
 from tripframe.operators.quality import latest_versions
+from tripframe.sources.storage import dealt_by_key
 
 #: Folder of a finished merge: its number, the greatest stream batch it holds, and
 #: whether it holds changes only.
@@ -131,7 +132,7 @@ class KeyedTable:
         if folders and len(folders) <= SETTLE_AFTER:
             self._write(updates, batches, "-changes")
         else:
-            self._write(self.read().union(updates), batches, "")
+            self._write(self.read().union(updates) if folders else updates, batches, "")
 
     def _write(self, rows: DataFrame, batches: dict[str, int], kind: str) -> None:
         number = _folders(self.spark, self.path)[0] + 1
@@ -148,7 +149,7 @@ def create_keyed_bookings(rows: DataFrame, path: str, keep: str = "latest") -> D
     """Write raw lines reduced to one version per booking id as the table at
     ``path``; ``keep`` picks the latest or earliest arrival."""
     table = KeyedTable(rows.sparkSession, path, keep=keep)
-    table.write(rows)
+    table.write(dealt_by_key(rows, KEY))
     return table.read()
 
 
@@ -178,4 +179,4 @@ def merge_bookings(
 ) -> None:
     """Merge raw lines into the table at ``path``, created if absent; see
     :meth:`KeyedTable.merge`."""
-    KeyedTable(spark, path, keep=keep).merge(updates, batch)
+    KeyedTable(spark, path, keep=keep).merge(dealt_by_key(updates, KEY), batch)

@@ -16,6 +16,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Partitions that the rows of one input split are dealt to by :func:`dealt_by_key`.
+PARTITIONS_PER_SPLIT = 8
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
@@ -48,6 +52,20 @@ def fresh_location(spark: SparkSession, kind: str) -> str:
     return f"{shared_dir(spark)}/tripframe/{kind}/{uuid.uuid4().hex}"
 
 
+def dealt_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with all rows of a ``key`` in one partition, for steps that group wide
+    rows by it and then need no further shuffle.
+
+    Grouping wide rows sorts them, and without this it sorts every input split whole
+    before the shuffle as well, although few rows share a key. There are several
+    partitions for each input split, so that one stays small whatever the table's size.
+    """
+    wanted = PARTITIONS_PER_SPLIT * rows.rdd.getNumPartitions()
+    if wanted > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(wanted, key)
+    return rows.repartition(key)
+
+
 def materialize(
     df: DataFrame, kind: str = "materialized", compression: str | None = None
 ) -> DataFrame:
