@@ -9,6 +9,7 @@ import pytest
 
 from tripframe import schema as S
 from tripframe.sources import bookings as B
+from tripframe.sources.settled import refresh_settled_trips
 from tripframe.sources.storage import PARTITIONS_PER_SPLIT, dealt_by_key
 
 
@@ -38,6 +39,11 @@ def assert_dealt_once(rows, capsys):
     assert "Sort" not in before[0] and "Aggregate" not in before[0]
 
 
+def test_first_settled_trips(spark, lines, written, tmp_path, capsys):
+    refresh_settled_trips(spark, str(tmp_path / "new"), lines)
+    assert_dealt_once(written[0], capsys)
+
+
 def test_first_merge_of_bookings(spark, lines, written, tmp_path, capsys):
     B.merge_bookings(spark, str(tmp_path / "new"), lines, keep="earliest")
     assert_dealt_once(written[0], capsys)

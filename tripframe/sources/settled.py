@@ -17,6 +17,7 @@ from tripframe import schema as S
 from tripframe.operators.cleaning import typed_columns
 from tripframe.operators.quality import latest_versions
 from tripframe.sources.bookings import ARRIVAL, KEY, KeyedTable
+from tripframe.sources.storage import dealt_by_key
 
 #: What tells versions of a booking apart: arrival, file, and then the line's own text.
 VERSION = T.StructType([S.RAW_SCHEMA[name] for name in (*ARRIVAL, *S.RAW_CSV_FIELDS)])
@@ -34,7 +35,7 @@ def settled_table(spark: SparkSession, path: str) -> KeyedTable:
 def typed_versions(lines: DataFrame) -> DataFrame:
     """The newest version of each booking among ``lines``, typed, and whether it
     belongs in the trips table."""
-    newest = latest_versions(lines.select(*S.RAW_COLUMNS), KEY, ARRIVAL)
+    newest = latest_versions(dealt_by_key(lines.select(*S.RAW_COLUMNS), KEY), KEY, ARRIVAL)
     found = F.col("booking_status") != S.STATUS_NOT_FOUND
     return newest.select(
         KEY,
