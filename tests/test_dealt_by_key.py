@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from tripframe import schema as S
+from tripframe.operators.restatement import restatement_by_month
 from tripframe.sources import bookings as B
 from tripframe.sources.settled import refresh_settled_trips
 from tripframe.sources.storage import PARTITIONS_PER_SPLIT, dealt_by_key
@@ -39,6 +40,10 @@ def assert_dealt_once(rows, capsys):
     assert "Sort" not in before[0] and "Aggregate" not in before[0]
 
 
+def test_restatement(lines, capsys):
+    assert_dealt_once(restatement_by_month(lines, lines), capsys)
+
+
 def test_first_settled_trips(spark, lines, written, tmp_path, capsys):
     refresh_settled_trips(spark, str(tmp_path / "new"), lines)
     assert_dealt_once(written[0], capsys)

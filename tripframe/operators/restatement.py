@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripframe import schema as S
 from tripframe.functions import expressions as X
+from tripframe.sources.storage import dealt_by_key
 
 
 def restatement_by_month(landed: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -15,14 +16,17 @@ def restatement_by_month(landed: DataFrame, corrections: DataFrame) -> DataFrame
     A booking counts by its latest landed line, and once more by its latest line of
     all. A correction can move it to another month, so each version counts in its
     own; bookings without a readable date share the month NULL, and fares that are
-    no fitting amount add nothing. Both versions come from one aggregation, which
-    merges a booking's lines before the shuffle.
+    no fitting amount add nothing. Both versions come from one aggregation over lines
+    dealt by booking. Lines that agree up to the fare count alike, so the fields after
+    it are left out.
     """
-    line = F.struct("received_at", "source_file", *S.RAW_CSV_FIELDS)
+    fields = S.RAW_CSV_FIELDS[: S.RAW_CSV_FIELDS.index("booking_value") + 1]
+    compared = [name for name in fields if name != "booking_id"]
+    line = F.struct("received_at", "source_file", *compared)
     lines = landed.select("booking_id", line.alias("line"), F.lit(True).alias("landed")).union(
         corrections.select("booking_id", line.alias("line"), F.lit(False).alias("landed"))
     )
-    versions = lines.groupBy("booking_id").agg(
+    versions = dealt_by_key(lines, "booking_id").groupBy("booking_id").agg(
         F.max(F.when(F.col("landed"), F.col("line"))).alias("first"), F.max("line").alias("last")
     )
     fares = (
