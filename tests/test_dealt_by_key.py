@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from tripframe import schema as S
+from tripframe.operators.history import version_history
 from tripframe.operators.restatement import restatement_by_month
 from tripframe.sources import bookings as B
 from tripframe.sources.settled import refresh_settled_trips
@@ -40,6 +41,10 @@ def assert_dealt_once(rows, capsys):
     assert "Sort" not in before[0] and "Aggregate" not in before[0]
 
 
+def test_version_history(lines, capsys):
+    assert_dealt_once(version_history(lines), capsys)
+
+
 def test_restatement(lines, capsys):
     assert_dealt_once(restatement_by_month(lines, lines), capsys)
 

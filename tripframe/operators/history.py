@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe import schema as S
+from tripframe.sources.storage import dealt_by_key
 
 HISTORY_COLUMNS = [
     "booking_id",
@@ -28,11 +29,11 @@ def version_history(lines: DataFrame) -> DataFrame:
     fields that held from ``valid_from`` until ``valid_to`` (NULL for the newest).
 
     Of lines of a booking that arrived at the same moment, the one from the greatest
-    source file counts, then the one with the greatest field values. Copies fall
-    together before the shuffle, which deals each booking to one task once.
+    source file counts, then the one with the greatest field values. Lines are dealt by
+    booking once; finding the counting lines and comparing them needs no other shuffle.
     """
     fields = F.struct(*[F.col(name) for name in S.RAW_CSV_FIELDS])
-    counting = lines.groupBy("booking_id", "received_at").agg(
+    counting = dealt_by_key(lines, "booking_id").groupBy("booking_id", "received_at").agg(
         F.max(F.struct("source_file", fields.alias("fields"))).alias("line")
     )
     arrivals = Window.partitionBy("booking_id").orderBy("received_at")
