@@ -117,3 +117,22 @@ def test_empty_tables_give_no_rows(docs):
     none = docs.where(F.lit(False))
     assert bpe_trie.encode(none, path("byte_bpe_50k.json")).count() == 0
     assert packing.pack(none, path("word_bpe_49k.json")).count() == 0
+
+
+def test_words_of_latin_texts_are_encoded_without_being_remembered():
+    file = path("word_bpe_49k.json")
+    library = Tokenizer.from_file(file)
+    with open(file, "rb") as spec:
+        encoder = packing.WordEncoder(spec.read())
+    texts = [
+        "Ça va? It's 'SO' x12²½ and\xa0we’ll see!'s µ–ª …",
+        "''ll 'Re 'd'm\x1c\x85...'t ÀÉÎõü÷×ÿß",
+        "jekyll internationalization qzxv" * 50,
+        "",
+    ]
+    want = [array("I", library.encode(text).ids).tobytes() for text in texts]
+    assert encoder.encode(texts) == want
+    assert not encoder.known
+    assert encoder.encode(["Σ <|endoftext|> ΟΔΟΣ"])[0] == array(
+        "I", library.encode("Σ <|endoftext|> ΟΔΟΣ").ids
+    ).tobytes()

@@ -18,10 +18,12 @@ import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,18 +31,28 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tripframe.llm.batches import read_bytes, runs
+from tripframe.llm.bpe_trie import byte_letters
 from tripframe.sources.storage import materialize
 
 #: Words remembered per worker, and the longest one worth remembering.
 CACHE_WORDS, CACHE_BYTES = 200_000, 48
 
-#: Small letters that the tokenizer takes as they are, up to the punctuation after them.
-#: It cuts words there, so either part has ids of its own.
-PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-&(-/:-@[-`{-~]*)")
-
 #: Words encoded together; the tokenizer's results take much more room than the ids.
 TOGETHER = 10_000
 
+#: How the tokenizer cuts a text in lower case: contractions, letters, digits, the rest.
+CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+#: The same for texts of Latin letters and common punctuation, and what no such text has.
+LETTERS, DIGITS = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾"
+LATIN = re.compile(
+    rf"'(?:[stmd]|re|ve|ll)|[{LETTERS}]+|[{DIGITS}]|[^\t-\r \x85\xa0{LETTERS}{DIGITS}]+"
+)
+OTHER = re.compile("[^\x01-\xff\u2010-\u2027\u2030-\u205e]|<\\|")
+
+#: What the tokenizer's vocabulary marks the end of a word with, and a byte for it.
+WORD_END, END = "</w>", "\0"
+
 PIECE = {
     "start": (pa.int64(), T.LongType()),
     "length": (pa.int64(), T.LongType()),
@@ -52,27 +64,66 @@ PIECE = {
 }
 
 
+def latin_encoding(spec: dict) -> tiktoken.Encoding | None:
+    """The tokenizer for words that :data:`LATIN` cut and that end with ``END``; none
+    if it cuts words in another way."""
+    if CUT not in (step.get("pattern", {}).get("Regex") for step in steps(spec["pre_tokenizer"])):
+        return None
+    letters = {ord(c): b for c, b in byte_letters().items()}
+    special = {token["content"] for token in spec["added_tokens"]}
+    ranks = {}
+    for token, i in spec["model"]["vocab"].items():
+        if token not in special:
+            word = token.removesuffix(WORD_END)
+            end = END if word != token else ""
+            ranks[word.translate(letters).encode("latin-1") + end.encode()] = i
+    return tiktoken.Encoding(
+        "words", pat_str=f"[^{END}]+{END}", mergeable_ranks=ranks, special_tokens={}
+    )
+
+
+def steps(pre_tokenizer: dict | None) -> list[dict]:
+    """The parts of a pre-tokenizer that may be a sequence."""
+    found = pre_tokenizer or {}
+    return found.get("pretokenizers", [found])
+
+
 class WordEncoder:
-    """Token ids of texts under a tokenizer that drops white space, so that
+    """Token ids of texts under a tokenizer that drops white space and ignores case.
+
+    Texts of Latin letters are cut into words here and encoded at once. Of other texts
     each word is encoded on its own and looked up when it comes again."""
 
     def __init__(self, tokenizer_json: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks
-        self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
-        # for single runs of plain letters, which need no cutting and no changes
-        spec = json.loads(tokenizer_json) | {"normalizer": None, "post_processor": None}
-        spec["pre_tokenizer"] = {
-            "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False
-        }
-        self.letters = Tokenizer.from_str(json.dumps(spec))
-        for tokenizer in (self.tokenizer, self.letters):
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
+        self.spec = tokenizer_json
+        self.latin = latin_encoding(json.loads(tokenizer_json))
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {b"": b""}
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks
+        tokenizer = Tokenizer.from_buffer(self.spec)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        other = [not self.latin or OTHER.search(text) is not None for text in texts]
+        found = iter(self.encode_others(list(compress(texts, other))))
+        return [
+            next(found) if o else self.encode_latin(text)
+            for text, o in zip(texts, other, strict=True)
+        ]
+
+    def encode_latin(self, text: str) -> bytes:
+        words = LATIN.findall(text.lower())
+        if not words:
+            return b""
+        words.append("")
+        return self.latin.encode_to_numpy(END.join(words)).astype("<u4").tobytes()
+
+    def encode_others(self, texts: list[str]) -> list[bytes]:
         cut = []
         for text in texts:
             data = text.encode()
@@ -80,8 +131,15 @@ class WordEncoder:
             cut.append((data if b"<|" in data else data.lower()).split())
         if len(self.known) >= CACHE_WORDS:
             self.known.clear()
-        new = {word for words in cut for word in words}.difference(self.known)
-        self.known.update(self.encode_words(new))
+        new = list({word for words in cut for word in words}.difference(self.known))
+        for start in range(0, len(new), TOGETHER):
+            part = new[start : start + TOGETHER]
+            found = self.tokenizer.encode_batch_fast(
+                [word.decode() for word in part], add_special_tokens=False
+            )
+            self.known.update(
+                (word, array("I", x.ids).tobytes()) for word, x in zip(part, found, strict=True)
+            )
         encoded = [b"".join(map(self.known.__getitem__, words)) for words in cut]
         for word in new:
             if len(word) > CACHE_BYTES:
@@ -89,32 +147,6 @@ class WordEncoder:
         return encoded
 
 
-    def encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of each word; plain letters that stand in many words are encoded once."""
-        if len(self.parts) >= CACHE_WORDS:
-            self.parts = {b"": b""}
-        parts, encoded = self.parts, {}
-        plain, others = [], set()
-        for word in words:
-            if found := PLAIN.fullmatch(word):
-                plain.append(found.groups())
-            else:
-                others.add(word)
-        self.ids(self.letters, {letters for letters, _ in plain}.difference(parts), parts)
-        self.ids(self.tokenizer, {end for _, end in plain}.difference(parts), parts)
-        self.ids(self.tokenizer, others, encoded)
-        encoded.update((letters + end, parts[letters] + parts[end]) for letters, end in plain)
-        return encoded
-
-    @staticmethod
-    def ids(tokenizer: Tokenizer, words: set[bytes], into: dict[bytes, bytes]) -> None:
-        words = list(words)
-        for start in range(0, len(words), TOGETHER):
-            part = words[start : start + TOGETHER]
-            found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            into.update((w, array("I", x.ids).tobytes()) for w, x in zip(part, found, strict=True))
-
-
 @lru_cache(maxsize=1)
 def encoder_for(tokenizer_json: bytes) -> WordEncoder:
     """One encoder per worker process, kept from task to task."""
