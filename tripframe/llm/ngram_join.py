@@ -43,6 +43,9 @@ COUNTED = 1 << 22
 #: Bits of a parity bitmap.
 BITS = 1024
 
+#: Bits that wanted ids are marked in before texts are joined with them.
+MARKS = 1 << 25
+
 _random = np.random.default_rng(11)
 LETTER = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 PLACE = _random.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
@@ -200,6 +203,27 @@ def promising(meetings: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``id`` is not in ``ids``.
+
+    Each wanted id sets one of ``MARKS`` bits, which every task gets, so that a join
+    with the ids does not shuffle the texts of all the other rows first.
+    """
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    words = (
+        ids.select(mark.alias("mark"))
+        .groupBy(F.expr("mark div 64").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(mark % 64)))").alias("marks"))
+    )
+    return (
+        rows.withColumn("mark", mark)
+        .withColumn("word", F.expr("mark div 64"))
+        .join(F.broadcast(words), "word")
+        .where("getbit(marks, int(mark % 64)) = 1")
+        .select(*rows.columns)
+    )
+
+
 def verified(
     pairs: DataFrame, df: DataFrame, key: str, text: str, size: int, percent: int
 ) -> DataFrame:
@@ -219,9 +243,9 @@ def verified(
         return pa.array(found, pa.bool_())
 
     pairs = materialize(pairs.distinct())
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    ends = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     sets = materialize(
-        df.select(F.col(key).cast("long").alias("id"), text)
+        likely_among(df.select(F.col(key).cast("long").alias("id"), text), ends)
         .join(ends, "id", "left_semi")
         .select("id", packed(text).alias("set"))
     )
