@@ -5,11 +5,13 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from tripframe.llm import queries, token_alignment
+from tripframe.llm.batches import runs
 from tripframe.llm.bpe_trie import byte_letters
 
 ODD = [
@@ -113,3 +115,9 @@ def test_an_empty_table_has_no_alignments(spark, files):
     none = spark.createDataFrame([], "doc_id long, text string")
     aligned = token_alignment.align(none, *files)
     assert token_alignment.with_strength(aligned, token_alignment.pair_counts(aligned)).count() == 0
+
+
+def test_long_batches_are_aligned_in_small_runs():
+    texts = pa.array(["a" * 400_000] * 5)
+    sizes = [len(run) for run in runs(texts, token_alignment.ALIGNED_CHARS)]
+    assert sizes == [3, 2]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,8 +11,12 @@ import pyarrow as pa
 RUN_CHARS = 4_000_000
 
 
-def runs(values: pa.Array) -> Iterator[list[str]]:
-    """The texts of a batch in runs of bounded length; NULL reads as empty.
+#: Gives memory that was freed back to the system; only the GNU C library has it.
+trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda _: None)
+
+
+def runs(values: pa.Array, most: int = RUN_CHARS) -> Iterator[list[str]]:
+    """The texts of a batch in runs of about ``most`` characters; NULL reads as empty.
 
     Memory that earlier batches no longer use goes back to the system at the end, as
     worker processes outlive a stage."""
@@ -20,12 +25,13 @@ def runs(values: pa.Array) -> Iterator[list[str]]:
     for value in values:
         run.append(value.as_py() or "")
         size += len(run[-1])
-        if size >= RUN_CHARS:
+        if size >= most:
             yield run
             run, size = [], 0
     if run:
         yield run
     pa.default_memory_pool().release_unused()
+    trim(0)
 
 
 def structs(columns: dict[str, pa.DataType], rows: list[tuple]) -> pa.StructArray:

@@ -45,6 +45,9 @@ PART = re.compile(f" [{SPACE}]*(?:[^{SPACE}]+(?:[{OTHER_SPACE}][{SPACE}]*)?)*")
 #: Parts in a lane at most.
 LANE = 256
 
+#: Characters aligned together: each takes some hundred bytes of vectors meanwhile.
+ALIGNED_CHARS = 1_000_000
+
 #: Pairs of tokens that are sent to every executor as a whole; beyond that, counts and
 #: texts are joined by shuffling both.
 SMALL = 4_000_000
@@ -253,7 +256,7 @@ def align(df: DataFrame, byte_bpe_path: str, pieces_path: str, text: str = "text
         aligner = aligner_for(byte_bpe, pieces)
         for batch in batches:
             at = 0
-            for texts in runs(batch.column(len(kept))):
+            for texts in runs(batch.column(len(kept)), ALIGNED_CHARS):
                 carried = batch.slice(at, len(texts)).columns[: len(kept)]
                 yield pa.RecordBatch.from_arrays(
                     carried + aligner.align(texts), [f.name for f in schema]
