@@ -22,10 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
         quality_classifier.with_statistics(docs.select("doc_id", "text")).drop("text")
     )
     model = quality_model(spark, stats, data_dir)
-    scored = quality_classifier.with_statistics(docs)
-    return scored.where(quality_classifier.score(model, F.col("statistics")) >= 0.5).select(
-        *docs.columns
-    )
+    return docs.where(quality_classifier.score_texts(model, F.col("text")) >= 0.5)
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

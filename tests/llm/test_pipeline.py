@@ -29,3 +29,10 @@ def test_an_empty_table_passes_through(spark, odd_dir):
     for _, stage in P.STAGES:
         docs = materialize(stage(spark, docs, odd_dir))
     assert docs.count() == 0
+
+
+def test_classifier_reads_and_scores_texts_in_one_python_step(spark, odd_dir, capsys):
+    kept = P.keep_good(spark, read_table(spark, odd_dir, "documents"), odd_dir)
+    capsys.readouterr()
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

@@ -221,3 +221,20 @@ def score(model: QualityModel | None, stats: Column) -> Column:
         return pa.array(model.chance(model.raw(matrix(column))))
 
     return scored(stats)
+
+
+def score_texts(model: QualityModel | None, text: Column) -> Column:
+    """:func:`score` of the statistics of a column of texts, in a single pass."""
+    if model is None:
+        return F.lit(0.5)
+
+    @F.arrow_udf("double")
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = [
+                model.chance(model.raw(np.array([statistics(t) for t in texts])))
+                for texts in runs(batch)
+            ]
+            yield pa.array(np.concatenate(found) if found else [], pa.float64())
+
+    return scored(text)
