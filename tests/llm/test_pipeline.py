@@ -31,8 +31,11 @@ def test_an_empty_table_passes_through(spark, odd_dir):
     assert docs.count() == 0
 
 
-def test_classifier_reads_and_scores_texts_in_one_python_step(spark, odd_dir, capsys):
-    kept = P.keep_good(spark, read_table(spark, odd_dir, "documents"), odd_dir)
+def test_classifier_reads_and_scores_texts_in_one_python_step(spark, tmp_path, capsys):
+    docs = spark.range(60).selectExpr("id AS doc_id", "repeat('word ', int(id)) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id > 30) AS quality")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = P.keep_good(spark, docs, str(tmp_path))
     capsys.readouterr()
     kept.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
