@@ -1,7 +1,12 @@
 """The whole corpus pipeline, stage by stage, on the small and odd tables."""
 
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline as P
-from tripframe.sources.storage import materialize, read_table
+from tripframe.llm.row_numbers import numbered, picked
+from tripframe.sources.storage import materialize, read_table, shared_dir
 
 
 def stages(spark, folder):
@@ -39,3 +44,34 @@ def test_classifier_reads_and_scores_texts_in_one_python_step(spark, tmp_path, c
     capsys.readouterr()
     kept.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_stages_that_pick_documents_write_no_texts(spark, tmp_path):
+    folder = shared_dir(spark).removeprefix("file:")
+
+    def written():
+        return sum(path.stat().st_size for path in Path(folder).rglob("*.parquet"))
+
+    # every document is there twice, without an id
+    words = "transform(sequence(1, 60), i -> sha2(string(id % 100 * 60 + i), 256))"
+    docs = spark.range(200).selectExpr(
+        "bigint(NULL) AS doc_id", f"concat_ws(' ', {words}) AS text", "'a.example' AS source"
+    )
+    before = written()
+    docs = materialize(docs)
+    size = written() - before
+    for stage, left in [(P.keep_by_rules, 200), (P.drop_near_copies, 100)]:
+        before = written()
+        kept = stage(spark, docs, str(tmp_path))
+        assert written() - before < size / 2
+        assert (kept.count(), kept.select("text").distinct().count()) == (left, 100)
+
+
+def test_rows_keep_their_numbers_and_are_picked_by_them(spark):
+    rows = numbered(materialize(spark.range(0, 1000, 1, 7).selectExpr("id % 10 AS id")))
+    numbers = [row["__row"] for row in rows.collect()]
+    assert len(set(numbers)) == 1000
+    assert sorted(numbers) == sorted(row["__row"] for row in rows.repartition(3).collect())
+    wanted = rows.where("id = 3").select("__row")
+    assert [row["id"] for row in picked(rows, F.col("__row"), wanted).collect()] == [3] * 100
+    assert numbered(spark.createDataFrame([(1,), (1,)], "id int")).distinct().count() == 2

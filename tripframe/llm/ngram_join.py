@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tripframe.llm.batches import runs
 from tripframe.llm.components import connected
+from tripframe.llm.row_numbers import picked
 from tripframe.sources.storage import materialize
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -210,18 +211,7 @@ def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     with the ids does not shuffle the texts of all the other rows first.
     """
     mark = F.pmod(F.xxhash64("id"), F.lit(MARKS))
-    words = (
-        ids.select(mark.alias("mark"))
-        .groupBy(F.expr("mark div 64").alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(mark % 64)))").alias("marks"))
-    )
-    return (
-        rows.withColumn("mark", mark)
-        .withColumn("word", F.expr("mark div 64"))
-        .join(F.broadcast(words), "word")
-        .where("getbit(marks, int(mark % 64)) = 1")
-        .select(*rows.columns)
-    )
+    return picked(rows, mark, ids.select(mark))
 
 
 def verified(
