@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripframe import schema as S
+from tripframe.functions import expressions as X
 from tripframe.operators import cleaning as C
 from tripframe.plans import queries as Q
 
@@ -41,6 +42,17 @@ def test_typed_values_match_rules(spark, data_dir):
     assert got == want
 
 
+def test_times_follow_their_rule_with_one_match_each(spark):
+    # Made-up texts for the test, at and beyond the limits of the rule.
+    hours = ["0", "7", "07", "19", "23", "24", "30", "99", "007", "", "-1", "+1", " 7"]
+    tails = ["", ":", ":0", ":00", ":59", ":60", ":05:", ":05:9", ":05:09", ":05:60", ":05:09\n", ":05 "]
+    texts = [None, "", "NULL", *(hour + tail for hour in hours for tail in tails)]
+    typed = spark.createDataFrame([(t,) for t in texts], "t string").select("t", X.parse_time("t").alias("v"))
+    assert {r["t"]: r["v"] for r in typed.collect()} == {t: t and brute.time_of(t) for t in texts} | {"": None}
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("rlike|regexp_", plan, re.IGNORECASE)) == 1
+
+
 def test_ids_are_dense_and_follow_booking_id(spark, data_dir):
     raw = spark.read.parquet(os.path.join(data_dir, "raw_bookings.parquet"))
     kept = C.kept_bookings(raw)

@@ -23,8 +23,8 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 # A calendar date written yyyy-MM-dd.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# A time of day written H:mm or H:mm:ss (one or two hour digits).
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
+# A time of day from 0:00 to 23:59:59 written H:mm or H:mm:ss (one or two hour digits).
+TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 # A request moment written yyyy-MM-dd HH:mm:ss, with a space or T between.
 MOMENT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})\z"
 
@@ -63,14 +63,8 @@ def parse_date(c: Column | str) -> Column:
 def parse_time(c: Column | str) -> Column:
     """``H:mm`` or ``H:mm:ss`` with hour 0-23, written back as ``HH:mm:ss``."""
     c = _col(c)
-    hour = F.regexp_extract(c, TIME_PATTERN, 1).try_cast("int")
-    minute = F.regexp_extract(c, TIME_PATTERN, 2).try_cast("int")
-    second = F.coalesce(
-        F.nullif(F.regexp_extract(c, TIME_PATTERN, 4), F.lit("")).try_cast("int"),
-        F.lit(0),
-    )
-    valid = c.rlike(TIME_PATTERN) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(valid, F.format_string("%02d:%02d:%02d", hour, minute, second))
+    two_digit_hour = F.when(F.substring(c, 2, 1) == ":", F.concat(F.lit("0"), c)).otherwise(c)
+    return F.when(c.rlike(TIME_PATTERN), F.rpad(two_digit_hour, 8, ":00"))
 
 
 def whole_number(c: Column | str) -> Column:
