@@ -105,6 +105,20 @@ def test_settled_trips_are_the_same_however_corrections_come(spark, small_dir):
     assert {r[0]: r[names.index("booking_status")] for r in tables[0]} == kept
 
 
+def test_a_refresh_picks_the_newest_versions_once(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="settled-"), "trips")
+    first = [("b1", "Success", "a", 0), ("b1", "Success", "a", 0), ("b1", "Late", "b", 5), ("b2", None, "a", 1),
+             ("b3", "Success", "a", 2), ("b4", "Success", "a", 9), (None, "No id", "a", 3), (None, "No id", "b", 4)]
+    later = [("b2", "Found", "c", 8), ("b2", "Found", "c", 7), ("b3", "Driver Not Found", "c", 8), ("b4", "Old", "c", 8)]
+    with monkeypatch.context() as patched:
+        # the lines are reduced when they are typed, and need no second look when written
+        patched.setattr(B, "latest_versions", None)
+        for lines in (first, later):
+            settled.refresh_settled_trips(spark, path, _lines(spark, lines))
+    found = settled.read_settled_trips(spark, path).select("booking_id", "booking_status").collect()
+    assert sorted(map(tuple, found), key=repr) == [("b1", "Late"), ("b2", "Found"), ("b4", "Success"), (None, "No id")]
+
+
 def test_a_merge_that_stops_halfway_changes_nothing(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "table")
     B.create_keyed_bookings(_lines(spark, [("x", "First", "a", 1), ("y", "Kept", "a", 2)]), path)

@@ -118,29 +118,30 @@ class KeyedTable:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows``, reduced to one version per booking."""
-        self._write(rows, {}, "")
+        self._write(self._one_each(rows.select(*self.schema.names)), {}, "")
 
-    def merge(self, updates: DataFrame, batch: tuple[str, int] | None = None) -> None:
+    def merge(
+        self, updates: DataFrame, batch: tuple[str, int] | None = None, one_each: bool = False
+    ) -> None:
         """Merge ``updates`` into the table, created if absent.
 
         ``batch`` names the stream that the updates come from and its last batch among
-        them; each stream counts its own.
+        them; each stream counts its own. ``one_each`` says that the updates hold no
+        booking twice, so they are written without looking for its newest version.
         """
         _, folders = _folders(self.spark, self.path)
         batches = self.merged_batches() | dict([batch] if batch else [])
         updates = updates.select(*self.schema.names)
-        if folders and len(folders) <= SETTLE_AFTER:
-            self._write(updates, batches, "-changes")
-        else:
-            self._write(self.read().union(updates) if folders else updates, batches, "")
+        kind = "-changes" if folders and len(folders) <= SETTLE_AFTER else ""
+        if folders and not kind:
+            updates, one_each = self.read().union(updates), False
+        self._write(updates if one_each else self._one_each(updates), batches, kind)
 
     def _write(self, rows: DataFrame, batches: dict[str, int], kind: str) -> None:
         number = _folders(self.spark, self.path)[0] + 1
         first, *others = self.schema.names
         notes = {BATCHES: batches, KEEP: self._notes().get(KEEP, self.keep)}
-        noted = self._one_each(rows.select(first, *others)).select(
-            F.col(first).alias(first, metadata=notes), *others
-        )
+        noted = rows.select(F.col(first).alias(first, metadata=notes), *others)
         last = max(batches.values(), default="none")
         noted.write.parquet(f"{self.path}/{number:08d}-{last}{kind}")
 

@@ -48,7 +48,7 @@ def typed_versions(lines: DataFrame) -> DataFrame:
 def refresh_settled_trips(spark: SparkSession, path: str, lines: DataFrame) -> None:
     """Carry raw lines, first arrivals or corrections, through to the trips at
     ``path``. Lines may come in any order, in batches, or more than once."""
-    settled_table(spark, path).merge(typed_versions(lines))
+    settled_table(spark, path).merge(typed_versions(lines), one_each=True)
 
 
 def read_settled_trips(spark: SparkSession, path: str) -> DataFrame:
